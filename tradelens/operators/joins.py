@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that joins may copy to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
+
+    The count is checked first, so only a side of proven size is copied to
+    every executor. A larger side is returned unchanged and Spark falls back
+    to a shuffled sort-merge join (with adaptive skew-join splitting).
+    Meant for dimension tables such as the commodity classification: the
+    count scans that table only.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
