@@ -48,8 +48,13 @@ def top_commodity_per_flow(tx: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame
     tie; otherwise ties go to the commodity first in code-point order.
     """
     rows = where_equals(tx, "year", year).where(F.col("quantity").isNotNull())
-    sums = sum_by(rows, ["flow", "commodity"], "quantity", "total_quantity")
-    best = best_per_group(sums, ["flow"], "total_quantity", "commodity")
+    return best_commodity_by_sum(sum_by(rows, ["flow", "commodity"], "quantity", "total_quantity"))
+
+
+def best_commodity_by_sum(sums: DataFrame) -> DataFrame:
+    """Pick each flow's commodity from per-(flow, commodity) quantity sums."""
+    rows = sums.where(F.col("total_quantity").isNotNull())
+    best = best_per_group(rows, ["flow"], "total_quantity", "commodity")
     return best.select("flow", "commodity", F.col("total_quantity").cast("double").alias("total_quantity"))
 
 
@@ -91,10 +96,21 @@ def priciest_commodity(tx: DataFrame) -> DataFrame:
     No unit list applies and a negative maximum stays negative. Ties go to
     the commodity first in code-point order, a null commodity last.
     """
-    rows = tx.where(F.col("trade_usd").isNotNull())
-    best = best_per_group(rows, ["quantity_name", "year"], "trade_usd", "commodity")
+    return best_commodity_by_max(tx.groupBy("quantity_name", "year", "commodity")
+                                 .agg(F.max("trade_usd").alias("max_trade_usd")))
+
+
+def best_commodity_by_max(maxima: DataFrame) -> DataFrame:
+    """Pick each (unit, year)'s commodity from per-commodity maxima.
+
+    Taking the maximum per (unit, year, commodity) first is a hash aggregate
+    that collapses the records map-side, so the ordered pick that follows
+    only sorts one row per commodity, not every record.
+    """
+    rows = maxima.where(F.col("max_trade_usd").isNotNull())
+    best = best_per_group(rows, ["quantity_name", "year"], "max_trade_usd", "commodity")
     return best.select("quantity_name", "year", "commodity",
-                       F.col("trade_usd").cast("double").alias("max_trade_usd"))
+                       F.col("max_trade_usd").cast("double").alias("max_trade_usd"))
 
 
 def count_per_flow_year(tx: DataFrame) -> DataFrame:
