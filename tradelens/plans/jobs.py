@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tradelens.operators.aggregates import exact_mean
 from tradelens.plans import reports as R
+from tradelens.plans.lines import PARSED_LINES_SQL, SPLIT_LINES_SQL
 from tradelens.schema import DEFAULT_COUNTRY, DEFAULT_FLOW, DEFAULT_YEAR, LISTED_UNITS
 from tradelens.sources.lines import parse_lines, read_lines
 from tradelens.sources.report_sink import write_report
@@ -213,6 +214,50 @@ def report_from_groups(groups: DataFrame, name: str, year: int = DEFAULT_YEAR) -
     return piece.build(groups.where(F.col("__set") == ",".join(piece.grouping)))
 
 
+# ---------------------------------------------------------------- the results, stated in SQL
+
+def _parsed(select: str) -> str:
+    return PARSED_LINES_SQL + select
+
+
+JOB_BRAZIL_TRANSACTION_COUNT_SQL = SPLIT_LINES_SQL + """
+SELECT parts[1] AS country_or_area, count(*) AS n_transactions
+FROM split_lines WHERE parts[1] = 'Brazil' GROUP BY parts[1]
+"""
+
+JOB_TRANSACTIONS_PER_YEAR_SQL = _parsed("""
+SELECT year, count(*) AS n_transactions FROM parsed_lines GROUP BY year
+""")
+
+JOB_FLOW_COUNTS_2016_SQL = _parsed("""
+SELECT flow, count(*) AS n_transactions FROM parsed_lines WHERE year = 2016 GROUP BY flow
+""")
+
+JOB_AVERAGE_VALUE_PER_YEAR_SQL = _parsed("""
+SELECT year, CAST(sum(trade_usd) AS DOUBLE) / nullif(count(trade_usd), 0) AS avg_trade_usd
+FROM parsed_lines GROUP BY year
+""")
+
+JOB_BRAZIL_EXPORTS_PER_YEAR_SQL = _parsed("""
+SELECT year, count(*) AS n_transactions FROM parsed_lines
+WHERE country_or_area = 'Brazil' AND flow = 'Export' GROUP BY year
+""")
+
+JOB_MAX_VALUE_PER_UNIT_2016_SQL = _parsed("""
+SELECT quantity_name,
+       CAST(max(CASE WHEN quantity_name IN ('Number of items', 'No Quantity', 'Weight in kilograms')
+                      AND trade_usd > 0 THEN trade_usd ELSE 0 END) AS DOUBLE) AS max_trade_usd
+FROM parsed_lines WHERE year = 2016 GROUP BY quantity_name
+""")
+
+# The lines of every delivered file, as a scan of the files reads them back.
+READ_TEXT_LINES_SQL = """
+SELECT file_name,
+       CASE WHEN ends_with(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS value
+FROM trade_lines
+"""
+
+
 # ---------------------------------------------------------------- command line
 
 def main(argv: Sequence[str] | None = None) -> None:
