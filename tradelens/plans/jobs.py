@@ -9,7 +9,8 @@ questions (Brazil, Export, 2016).
 
 ``all_reports`` produces the ten reports from one read of the lines: one
 grouping-sets aggregate computes every report's groups in a single scan
-and a single shuffle, and each report is a slice of that small result.
+and a single shuffle, each report is a slice of that small result, and one
+job writes the ten report folders.
 
 Run from the command line::
 
@@ -32,7 +33,7 @@ from tradelens.plans import reports as R
 from tradelens.plans.lines import PARSED_LINES_SQL, SPLIT_LINES_SQL
 from tradelens.schema import DEFAULT_COUNTRY, DEFAULT_FLOW, DEFAULT_YEAR, LISTED_UNITS
 from tradelens.sources.lines import parse_lines, read_lines
-from tradelens.sources.report_sink import write_report
+from tradelens.sources.report_sink import report_lines, write_report
 
 
 @dataclass(frozen=True)
@@ -190,22 +191,28 @@ def all_reports(spark: SparkSession, input_paths: str | Sequence[str], output_ro
                 units: tuple[str, ...] = LISTED_UNITS) -> DataFrame:
     """Write the ten reports from one read of the lines, one report folder each.
 
-    The grouping-sets result (one row per report group) is cached, so the
-    lines are scanned once however many reports are written. Returns the
-    written report lines read back: ``report``, ``line``.
+    The lines are scanned once into the grouping-sets aggregate, whose
+    result (one row per report group) is cached while the ten reports are
+    sliced from it. All ten are written by one
+    job: rows are routed by report name into folders ``report=<name>``, one
+    ordered file per folder. Returns the written lines read back:
+    ``report``, ``line``.
     """
-    typed = parse_lines(read_lines(spark, input_paths))
-    groups = all_report_groups(typed, country, flow, year, units).cache()
+    groups = all_report_groups(parse_lines(read_lines(spark, input_paths)), country, flow, year, units)
+    groups = groups.cache()
     try:
+        rendered = None
         for name, piece in _slices(year).items():
             report = piece.build(groups.where(F.col("__set") == ",".join(piece.grouping)))
-            render = _float_text("avg_trade_usd") if name == "avg_value_per_year" else (lambda df: df)
-            write_report(render(report), f"{output_root.rstrip('/')}/{name}", list(piece.keys))
+            if name == "avg_value_per_year":
+                report = _float_text("avg_trade_usd")(report)
+            lines = report_lines(report, list(piece.keys)).withColumn("report", F.lit(name))
+            rendered = lines if rendered is None else rendered.unionByName(lines)
+        (rendered.repartition("report").sortWithinPartitions("report", "__order", "line")
+         .select("report", "line").write.partitionBy("report").text(output_root))
     finally:
         groups.unpersist()
-    written = spark.read.option("lineSep", "\n").text(f"{output_root.rstrip('/')}/*")
-    return written.select(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1).alias("report"),
-                          F.col("value").alias("line"))
+    return spark.read.option("lineSep", "\n").text(output_root).select("report", F.col("value").alias("line"))
 
 
 def report_from_groups(groups: DataFrame, name: str, year: int = DEFAULT_YEAR) -> DataFrame:
