@@ -6,6 +6,7 @@ from tradelens.sources.lines import (
     project_fields,
     quarantine_reason,
     read_lines,
+    read_transactions,
 )
 from tradelens.sources.report_sink import read_report_lines, write_report
 from tradelens.sources.tables import TABLES, read_table
@@ -19,5 +20,6 @@ __all__ = [
     "read_lines",
     "read_report_lines",
     "read_table",
+    "read_transactions",
     "write_report",
 ]

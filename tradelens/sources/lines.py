@@ -101,6 +101,13 @@ def parse_lines(lines: DataFrame, *, value_col: str = "value", keep: Sequence[st
                           keep=keep, strict=strict)
 
 
+def read_transactions(spark: SparkSession, paths: str | Sequence[str], *, strict: bool = False,
+                      layout: Sequence[Field] = TRADE_LAYOUT, sep: str = FIELD_SEPARATOR) -> DataFrame:
+    """Read delimited trade files straight into typed rows (scan, drop headers, parse)."""
+    lines = drop_header(read_lines(spark, paths))
+    return project_fields(lines, layout, sep=sep, strict=strict)
+
+
 def quarantine_reason(value_col: str = "value", sep: str = FIELD_SEPARATOR) -> Column:
     """Why a trade line cannot be fully parsed, or null when it can.
 
