@@ -72,3 +72,14 @@ def test_write_tab_report_round_trip(spark, sf001, scratch):
     assert len(data_files) == 1
     with pytest.raises(PySparkException):
         LD.write_tab_report(spark, sf001, path)
+
+
+def test_quarantine_beside_the_table(spark, odd, scratch):
+    from tradelens.plans.lines import QUARANTINE_BAD_LINES_SQL
+    base = f"{scratch}/q"
+    bad = LD.quarantine_bad_lines(spark, odd, base)
+    assert_matches_sql(bad, QUARANTINE_BAD_LINES_SQL, odd)
+    good = spark.read.parquet(f"{base}/table")
+    body = duck_rows("SELECT count(*) FROM trade_lines WHERE NOT starts_with(value, 'country_or_area')", odd)[0][0]
+    assert good.count() + bad.count() == body
+    assert good.join(bad, "line_id").count() == 0

@@ -19,7 +19,7 @@ CASES = [
     (L.drop_header_lines, L.DROP_HEADER_LINES_SQL),
     (L.parse_lines_lenient, L.PARSE_LINES_LENIENT_SQL),
     (L.project_custom_layout, L.PROJECT_CUSTOM_LAYOUT_SQL),
-    (L.quarantine_bad_lines, L.QUARANTINE_BAD_LINES_SQL),
+    (L.quarantine_candidates, L.QUARANTINE_BAD_LINES_SQL),
     (L.manifest_line_check, L.MANIFEST_LINE_CHECK_SQL),
     (L.lines_per_release_year, L.LINES_PER_RELEASE_YEAR_SQL),
 ]

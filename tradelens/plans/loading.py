@@ -24,7 +24,7 @@ from tradelens.plans.lines import PARSED_LINES_SQL
 from tradelens.plans.reports import count_per_year
 from tradelens.schema import TRADE_COLUMNS
 from tradelens.session import new_scratch_path
-from tradelens.sources.lines import parse_lines
+from tradelens.sources.lines import drop_header, parse_lines, quarantine_reason
 from tradelens.sources.report_sink import read_report_lines, write_report
 from tradelens.sources.tables import read_table
 
@@ -64,6 +64,32 @@ def load_lines_to_table(spark: SparkSession, folder: str, table_path: str | None
     return read_loaded_table(spark, table_path)
 
 
+# ---------------------------------------------------------------- loading with a quarantine
+
+QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "value", "reason")
+
+
+def load_with_quarantine(lines: DataFrame, table_path: str, quarantine_path: str,
+                         mode: str = "errorifexists") -> None:
+    """Load fully parseable lines into the typed table and set the rest aside.
+
+    Every non-header line lands in exactly one place: the year-partitioned
+    table when it parses completely, else the quarantine table with the
+    first reason it fails (blank, short, extra_fields, bad_year,
+    bad_trade_usd, bad_number).
+    """
+    reasoned = drop_header(lines).withColumn("reason", quarantine_reason("value"))
+    load_lines(reasoned.where(F.col("reason").isNull()).drop("reason"), table_path, mode)
+    reasoned.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(mode).parquet(quarantine_path)
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str, base_path: str | None = None) -> DataFrame:
+    """Load a folder's lines with a quarantine beside the table; return the quarantined lines."""
+    base = base_path or new_scratch_path(spark, "quarantined-load")
+    load_with_quarantine(read_table(spark, folder, "trade_lines"), f"{base}/table", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine").select(*QUARANTINE_COLUMNS)
+
+
 # ---------------------------------------------------------------- incremental, file-once loading
 
 LOG_COLUMNS = ("file_name", "load_run", "loaded_at")
