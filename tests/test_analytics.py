@@ -25,6 +25,7 @@ CASES = [
     (A.category_share_of_exports, A.CATEGORY_SHARE_OF_EXPORTS_SQL),
     (A.yearly_value_growth_per_country, A.YEARLY_VALUE_GROWTH_PER_COUNTRY_SQL),
     (A.brazil_share_of_exports_per_year, A.BRAZIL_SHARE_OF_EXPORTS_PER_YEAR_SQL),
+    (A.unit_value_per_commodity_year, A.UNIT_VALUE_PER_COMMODITY_YEAR_SQL),
 ]
 
 

@@ -140,6 +140,21 @@ def listed_unit_values(spark: SparkSession, folder: str, units: tuple[str, ...]
     return tx.select("country_or_area", "year", "quantity_name", "trade_usd", listed.alias("listed_value"))
 
 
+def unit_value_per_commodity_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit value per commodity code, unit type and year: total value over total quantity.
+
+    The standard price measure of trade statistics. Only rows with both a
+    value and a positive quantity count, units are never mixed, and
+    ``No Quantity`` rows (which carry no quantity) drop out by themselves.
+    """
+    rows = _records(spark, folder).where(F.col("trade_usd").isNotNull() & (F.col("quantity") > 0))
+    sums = rows.groupBy("comm_code", "quantity_name", "year").agg(
+        F.sum("trade_usd").cast(TOTAL).alias("trade_usd"), F.sum("quantity").cast(TOTAL).alias("quantity"),
+        F.count(F.lit(1)).alias("n_transactions"))
+    unit_value = F.col("trade_usd").cast("double") / F.col("quantity").cast("double")
+    return sums.withColumn("unit_value_usd", unit_value)
+
+
 # ---------------------------------------------------------------- rankings
 
 def top3_commodities_by_value_per_country(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -321,6 +336,13 @@ SELECT country_or_area, year, quantity_name, trade_usd,
 FROM trade_records
 """
 
+UNIT_VALUE_PER_COMMODITY_YEAR_SQL = """
+SELECT comm_code, quantity_name, year, sum(trade_usd) AS trade_usd, sum(quantity) AS quantity,
+       count(*) AS n_transactions, CAST(sum(trade_usd) AS DOUBLE) / CAST(sum(quantity) AS DOUBLE) AS unit_value_usd
+FROM trade_records WHERE trade_usd IS NOT NULL AND quantity > 0
+GROUP BY comm_code, quantity_name, year
+"""
+
 TOP3_COMMODITIES_BY_VALUE_PER_COUNTRY_SQL = """
 SELECT country_or_area, rank, comm_code, total_trade_usd
 FROM (SELECT country_or_area, comm_code, total_trade_usd,
