@@ -14,6 +14,14 @@ def test_load_lines_to_table(spark, odd, scratch):
     assert_matches_sql(df, LD.LOAD_LINES_TO_TABLE_SQL, odd)
 
 
+def test_clustered_load_bounds_files_per_year(spark, sf001, scratch):
+    import glob
+    LD.load_lines(read_table(spark, sf001, "trade_lines"), f"{scratch}/c", files_per_year=2)
+    for year_dir in glob.glob(f"{scratch}/c/year=*"):
+        assert 1 <= len(glob.glob(f"{year_dir}/*.parquet")) <= 2
+    assert_matches_sql(LD.read_loaded_table(spark, f"{scratch}/c"), LD.LOAD_LINES_TO_TABLE_SQL, sf001)
+
+
 def test_load_refuses_existing_table(spark, sf001, scratch):
     LD.load_lines_to_table(spark, sf001, f"{scratch}/t")
     with pytest.raises(PySparkException):

@@ -38,14 +38,20 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines, keep=list(LINE_KEYS)).select(*TABLE_COLUMNS)
 
 
-def load_lines(lines: DataFrame, table_path: str, mode: str = "errorifexists") -> None:
+def load_lines(lines: DataFrame, table_path: str, mode: str = "errorifexists",
+               files_per_year: int | None = None) -> None:
     """Write the typed rows of ``lines`` as a Parquet table partitioned by year.
 
-    Rows are not shuffled: each task writes one file per year it holds (the
-    writer sorts its rows by year first), so the load scales with the input
-    and a hot year cannot overload one task.
+    By default rows are not shuffled: each task writes one file per year it
+    holds (the writer sorts its rows by year first). With ``files_per_year``
+    the rows are first clustered by year and a hash bucket of the line id,
+    so each year gets at most that many files and a hot year is spread over
+    that many writer tasks.
     """
-    typed_lines(lines).write.mode(mode).partitionBy("year").parquet(table_path)
+    typed = typed_lines(lines)
+    if files_per_year:
+        typed = typed.repartition(F.col("year"), F.pmod(F.xxhash64("line_id"), F.lit(files_per_year)))
+    typed.write.mode(mode).partitionBy("year").parquet(table_path)
 
 
 def read_loaded_table(spark: SparkSession, table_path: str) -> DataFrame:
