@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Exact money: decimal overflow fails instead of silently turning null.
     "spark.sql.ansi.enabled": "true",
+    # Jobs run unattended; no web UI is served.
+    "spark.ui.enabled": "false",
 }
 
 
@@ -34,14 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Raises when neither is set: jobs must never fall back to a
-    machine-local folder that other executors cannot see.
+    When neither is set, a local-mode session (one machine, so nothing is
+    shared) gets a fresh temporary folder set on the session; any other
+    session raises, since jobs must never fall back to a machine-local
+    folder that other executors cannot see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        root = tempfile.mkdtemp(prefix="tradelens-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
