@@ -89,13 +89,23 @@ def daily_load_count_updates(records: DataFrame) -> DataFrame:
                          "n_transactions")
 
 
+# State partitions of the streaming aggregations. Their state holds one row
+# per year, flow or day, which does not grow with the data, so a small fixed
+# number suits any input size (the partial aggregate before the state shuffle
+# still runs on every input partition).
+STATE_PARTITIONS = 8
+
+
 def run_to_changelog(updates: DataFrame, checkpoint_path: str, output_path: str,
-                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                     available_now: bool = True, processing_time: str | None = None,
+                     state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Run a streaming aggregation into a changelog folder, checkpointing its progress.
 
     With ``available_now`` the query processes everything that has arrived
     and stops (the call waits for it); otherwise it keeps running on the
     given processing-time trigger and the running query is returned.
+    ``state_partitions`` applies when the checkpoint is new; a restarted
+    query keeps the count stored in its checkpoint.
     """
     out = output_path.rstrip("/")
 
@@ -104,11 +114,18 @@ def run_to_changelog(updates: DataFrame, checkpoint_path: str, output_path: str,
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=processing_time or "1 minute")
+    spark = updates.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if available_now:
-        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        return query
-    return writer.trigger(processingTime=processing_time or "1 minute").start()
+    return query
 
 
 def read_changelog(spark: SparkSession, output_path: str, keys: Sequence[str]) -> DataFrame:
