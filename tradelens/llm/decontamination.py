@@ -8,7 +8,7 @@ occurs, decides.
 
 from __future__ import annotations
 
-import re
+import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -19,29 +19,20 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.llm.shingles import WORDS, WordHashes, hash_shingles
-from tradelens.llm.texts import filter_texts, read_documents
+from tradelens.llm.shingles import WORDS, hash_runs, hash_words
+from tradelens.llm.texts import filter_texts, read_documents, slices
 
 PERCENT = 75
 # Fingerprints of texts at that similarity differ in about 11 of 64 bits, with a deviation of 3.
 RADIUS = 25
 BITS = 64
-SIGNS = re.compile(r"[\W_]+")
+SIGNS = string.punctuation.encode()
 
 
-class PlainHashes(WordHashes):
-    """Hashes of words without case and signs; a word of signs only is 0."""
-
-    def __missing__(self, word: bytes) -> int:
-        plain = SIGNS.sub("", word.decode("utf-8", "surrogatepass").lower()).encode("utf-8", "surrogatepass")
-        value = self[word] = super().__missing__(plain) if plain else 0
-        return value
-
-
-def word_values(text: str | None, hashes: PlainHashes) -> np.ndarray:
-    words = (text or "").encode("utf-8", "surrogatepass").split()
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    return values[values != 0]
+def word_values(texts: list[str | None]) -> list[np.ndarray]:
+    """Each text's words as hashes, without case and signs; words of signs only are left out."""
+    values, starts = hash_words([(t or "").lower().encode("utf-8", "surrogatepass").translate(None, SIGNS) for t in texts])
+    return np.split(values, starts[1:-1])
 
 
 def simhash(shingles: np.ndarray) -> int:
@@ -81,13 +72,11 @@ class Items:
     """Benchmark items by their number of words, each length with an index of its own."""
 
     def __init__(self, items: list[tuple]):
-        hashes = PlainHashes()
         self.by_length: dict[int, tuple[HammingIndex, list]] = defaultdict(lambda: (HammingIndex(), []))
         shingles = [np.zeros(0, np.uint64)]
-        for item_id, text in items:
-            values = word_values(text, hashes)
+        for (item_id, _), values in zip(items, word_values([text for _, text in items])):
             if len(values):
-                shingles.append(hash_shingles(values, min(WORDS, len(values))))
+                shingles.append(hash_runs(values, min(WORDS, len(values))))
                 index, known = self.by_length[len(values)]
                 index.add(simhash(shingles[-1]))
                 known.append((item_id, Counter(shingles[-1].tolist())))
@@ -101,7 +90,7 @@ class Items:
     def search(self, values: np.ndarray) -> dict:
         """For each item found: its best similarity and the place of that window's first word."""
         best: dict = {}
-        shingles = hash_shingles(values, min(WORDS, max(1, len(values))))
+        shingles = hash_runs(values, min(WORDS, max(1, len(values))))
         shared = np.concatenate([[0], np.cumsum(self._known(shingles))])
         if not shared[-1]:
             return best
@@ -137,10 +126,11 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, block_it
 
     def search_for(shared) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items, hashes = Items(shared.value), PlainHashes()
+            items = Items(shared.value)
             for batch in batches:
-                rows = [(i, item, *found) for i, text in enumerate(batch.column(1))
-                        for item, found in items.search(word_values(text.as_py(), hashes)).items()]
+                texts = batch.column(1).to_pylist()
+                rows = [(start + i, item, *found) for start, end in slices(texts)
+                        for i, values in enumerate(word_values(texts[start:end])) for item, found in items.search(values).items()]
                 at, item_ids, similarity, first = zip(*rows) if rows else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(at, pa.int64())), pa.array(item_ids, item_type),
@@ -165,8 +155,8 @@ def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, block
     """The documents, all columns, that hold no passage of the benchmark."""
     def without(frame: DataFrame, shared: Broadcast) -> DataFrame:
         def make():
-            items, hashes = Items(shared.value), PlainHashes()
-            return lambda texts: [not items.search(word_values(t, hashes)) for t in texts]
+            items = Items(shared.value)
+            return lambda texts: [not items.search(values) for values in word_values(texts)]
         return filter_texts(frame, make)
 
     return reduce(without, item_blocks(benchmark, block_items), documents)

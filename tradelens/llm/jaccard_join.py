@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.shingles import WordHashes, shingle_set
-from tradelens.llm.texts import checkpointed, map_texts, read_documents
+from tradelens.llm.shingles import shingle_sets
+from tradelens.llm.texts import checkpointed, map_texts, read_documents, slices
 
 PERCENT = 75
 # Shingles are counted in so many classes of hashes, to put frequent ones last.
@@ -38,15 +38,15 @@ def _node(shingles: np.ndarray) -> int:
 def shingle_nodes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Each row's doc_id, n_shingles and node (equal sets share one), and the rank of each class of shingles by frequency."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(CLASSES, np.int64)
+        counts = np.zeros(CLASSES, np.int64)
         names = ["doc_id", "n_shingles", "node", "class"]
         for batch in batches:
-            sizes, nodes = [], []
-            for text in batch.column(1):
-                shingles = shingle_set(text.as_py(), hashes)
-                counts += np.bincount((shingles >> LOW_BITS).astype(np.int64), minlength=CLASSES)
-                sizes.append(len(shingles))
-                nodes.append(_node(shingles))
+            sizes, nodes, texts = [], [], batch.column(1).to_pylist()
+            for start, end in slices(texts):
+                sets = shingle_sets(texts[start:end])
+                counts += np.bincount((np.concatenate(sets) >> LOW_BITS).astype(np.int64), minlength=CLASSES)
+                sizes += map(len, sets)
+                nodes += map(_node, sets)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                                               pa.nulls(len(sizes), pa.int32())], names=names)
         seen = np.flatnonzero(counts)
@@ -70,65 +70,63 @@ def rarest_first(shingles: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 
 def _sets(documents: DataFrame, ranks: np.ndarray, prefix_only: bool) -> DataFrame:
-    """(node, shingles) of every row, rarest first: all of them, or as many as decide its regions."""
+    """(node, n, shingles) of every row, rarest first: all of them, or as many as decide its regions."""
     shared = documents.sparkSession.sparkContext.broadcast(ranks)  # one number per class
 
     def make():
-        hashes = WordHashes()
-
         def sets(texts: list) -> dict:
-            nodes, lists = [], []
-            for text in texts:
-                shingles = shingle_set(text, hashes)
+            nodes, sizes, lists = [], [], []
+            for shingles in shingle_sets(texts):
                 nodes.append(_node(shingles))
                 ordered = rarest_first(shingles, shared.value)
                 n = len(ordered)
+                sizes.append(n)
                 lists.append(ordered[:n - -(-PERCENT * n // 100) + 1 if n else 0] if prefix_only else ordered)
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
             values = np.concatenate([*lists, np.zeros(0, np.uint64)]).view(np.int64)
-            return {"node": np.array(nodes, np.int64), "shingles": pa.ListArray.from_arrays(offsets, values)}
+            return {"node": np.array(nodes, np.int64), "n": np.array(sizes, np.int64), "shingles": pa.ListArray.from_arrays(offsets, values)}
         return sets
 
-    return map_texts(documents, make, "node long, shingles array<long>", ())
+    return map_texts(documents, make, "node long, n long, shingles array<long>", ())
 
 
 def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, pivots: int = 1, growth: int = 4) -> DataFrame:
     """(node, root) of all texts with a link between different sets of shingles."""
     order = Window.partitionBy("region").orderBy("node")
-    before, after = F.lag("node").over(order), F.lead("node").over(order)
-    placed = (_sets(documents, ranks, True).select("node", F.explode("shingles").alias("region"))
-              .withColumn("before", before).where("before IS NULL OR before <> node"))
-    # A region with one text has nothing to compare.
+    by_size = Window.partitionBy("region").orderBy("n", "node")
+    before, after = F.lag("n").over(by_size), F.lead("n").over(by_size)
+    # Similar sets have similar sizes, so a set needs a comparison only if the next smaller or larger one is near in size.
+    placed = (_sets(documents, ranks, True).select("node", "n", F.explode("shingles").alias("region"))
+              .withColumn("same", F.lag("node").over(by_size)).where("same IS NULL OR same <> node"))
     members = checkpointed(placed.withColumn("before", before).withColumn("after", after)
-                           .where("before IS NOT NULL OR after IS NOT NULL").select("region", "node"))
+                           .where(f"100 * before >= {PERCENT} * n OR 100 * n >= {PERCENT} * after").select("region", "node", "n"))
     chosen = (nodes.join(members.select("node").distinct(), "node", "left_semi")
               .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id", "left_semi")
-    sets = checkpointed(_sets(texts, ranks, False).dropDuplicates(["node"]))
+    sets = checkpointed(_sets(texts, ranks, False))
     links = documents.sparkSession.createDataFrame([], "a long, b long")
     roots = None
     while True:
         labelled = members.withColumn("root", F.col("node"))
         if roots is not None:
-            labelled = (members.join(roots, "node", "left").select("region", "node", F.coalesce("root", "node").alias("root")))
+            labelled = (members.join(roots, "node", "left").select("region", "node", "n", F.coalesce("root", "node").alias("root")))
         # Where all are in one component, nothing is left to compare.
         mixed = labelled.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
         members = checkpointed(labelled.join(mixed.select("region"), "region", "left_semi")
                                .withColumn("nth", F.row_number().over(order)))
         if members.isEmpty():
             break
-        centre = members.where(F.col("nth") <= pivots).select("region", F.col("node").alias("b"), F.col("root").alias("root_b"))
+        centre = members.where(F.col("nth") <= pivots).select("region", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "root")))
         pairs = (members.join(centre, "region").where("root <> root_b")
-                 .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
+                 .where(100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b"))
+                 .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct())
         left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-        sizes = [F.size("of_a"), F.size("of_b")]
         shared = F.size(F.array_intersect("of_a", "of_b"))
         found = (pairs.join(left, "a").join(right, "b")
-                 .where(100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes))
-                 .where(100 * shared >= PERCENT * (sizes[0] + sizes[1] - shared)).select("a", "b"))
+                 .where(100 * shared >= PERCENT * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
         links = checkpointed(links.union(found))
         roots = checkpointed(connected_components(links))
-        members = members.where(F.col("nth") > pivots).select("region", "node")
+        members = members.where(F.col("nth") > pivots).select("region", "node", "n")
         pivots *= growth
     return roots if roots is not None else links.toDF("node", "root")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelens.session import checkpoint_root
 
 # Characters handled at once; one longer text is a slice of its own.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 
 def map_texts(documents: DataFrame, make: Callable[[], Callable[[list], dict]], added: str,
