@@ -28,6 +28,7 @@ PERCENT = 75
 # Shingles are counted in so many classes of hashes, to put frequent ones last.
 CLASSES = 1 << 16
 LOW_BITS = np.uint64(48)
+BUCKETS = 1 << 22
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -69,41 +70,69 @@ def rarest_first(shingles: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return np.sort(ranks[(shingles >> LOW_BITS).astype(np.int64)] << LOW_BITS | low)
 
 
-def _sets(documents: DataFrame, ranks: np.ndarray, prefix_only: bool) -> DataFrame:
-    """(node, n, shingles) of every row, rarest first: all of them, or as many as decide its regions."""
+def _prefixes(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """(node, n, shingles) of every row: the set's size and as many of its rarest shingles as decide its regions."""
     shared = documents.sparkSession.sparkContext.broadcast(ranks)  # one number per class
 
-    def make():
-        def sets(texts: list) -> dict:
-            nodes, sizes, lists = [], [], []
-            for shingles in shingle_sets(texts):
-                nodes.append(_node(shingles))
-                ordered = rarest_first(shingles, shared.value)
-                n = len(ordered)
-                sizes.append(n)
-                lists.append(ordered[:n - -(-PERCENT * n // 100) + 1 if n else 0] if prefix_only else ordered)
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-            values = np.concatenate([*lists, np.zeros(0, np.uint64)]).view(np.int64)
-            return {"node": np.array(nodes, np.int64), "n": np.array(sizes, np.int64), "shingles": pa.ListArray.from_arrays(offsets, values)}
-        return sets
+    def prefixes(texts: list) -> dict:
+        sets = shingle_sets(texts)
+        first = [rarest_first(s, shared.value)[:len(s) - -(-PERCENT * len(s) // 100) + 1 if len(s) else 0] for s in sets]
+        return {"node": np.array([_node(s) for s in sets], np.int64), "n": np.array([len(s) for s in sets], np.int64), "shingles": _lists(first)}
 
-    return map_texts(documents, make, "node long, n long, shingles array<long>", ())
+    return map_texts(documents, lambda: prefixes, "node long, n long, shingles array<long>", ())
+
+
+def _lists(sets: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))
+
+
+def _sets_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(node, shingles) of the documents whose doc_id is among the chosen.
+
+    A bitmap of fixed size passes over most of the others before anything is
+    shuffled; the join then settles it.
+    """
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    wanted = np.zeros(BUCKETS, bool)
+    wanted[chosen.select(bucket).distinct().toPandas()["bucket"]] = True
+    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
+            texts = batch.column(1).to_pylist()
+            for start, end in slices(texts):
+                sets = shingle_sets(texts[start:end])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), pa.array([_node(s) for s in sets], pa.int64()),
+                                                  _lists(sets)], names=["doc_id", "node", "shingles"])
+
+    sets = (documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL").select("doc_id", "text", bucket)
+            .mapInArrow(run, "doc_id long, node long, shingles array<long>"))
+    return sets.join(chosen.select("doc_id"), "doc_id", "left_semi").drop("doc_id")
 
 
 def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, pivots: int = 1, growth: int = 4) -> DataFrame:
     """(node, root) of all texts with a link between different sets of shingles."""
     order = Window.partitionBy("region").orderBy("node")
     by_size = Window.partitionBy("region").orderBy("n", "node")
-    before, after = F.lag("n").over(by_size), F.lead("n").over(by_size)
-    # Similar sets have similar sizes, so a set needs a comparison only if the next smaller or larger one is near in size.
-    placed = (_sets(documents, ranks, True).select("node", "n", F.explode("shingles").alias("region"))
+    placed = (_prefixes(documents, ranks).select("node", "n", F.posexplode("shingles").alias("place", "region"))
               .withColumn("same", F.lag("node").over(by_size)).where("same IS NULL OR same <> node"))
-    members = checkpointed(placed.withColumn("before", before).withColumn("after", after)
-                           .where(f"100 * before >= {PERCENT} * n OR 100 * n >= {PERCENT} * after").select("region", "node", "n"))
-    chosen = (nodes.join(members.select("node").distinct(), "node", "left_semi")
-              .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id", "left_semi")
-    sets = checkpointed(_sets(texts, ranks, False))
+    # Similar sets have similar sizes, so a set needs a comparison only if the next smaller or larger one is near in size.
+    # Of two sets alone in a region, what follows the shingle must also suffice for the overlap they need.
+    before, after = (f(F.struct("n", "place")).over(by_size) for f in (F.lag, F.lead))
+    alone = F.lag("n", 2).over(by_size).isNull() & F.lead("n", 2).over(by_size).isNull() & (F.col("before").isNull() | F.col("after").isNull())
+    other = F.coalesce("before", "after")
+    overlap = 100 * F.least(F.col("n") - F.col("place"), other["n"] - other["place"])
+    members = checkpointed(
+        placed.withColumns({"before": before, "after": after}).withColumn("alone", alone)
+        .where(f"100 * before.n >= {PERCENT} * n OR 100 * n >= {PERCENT} * after.n")
+        .where(~F.col("alone") | (overlap * (100 + PERCENT) >= 100 * PERCENT * (F.col("n") + other["n"])))
+        .select("region", "node", "n"))
+    chosen = checkpointed(nodes.join(members.select("node").distinct(), "node", "left_semi")
+                          .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    sets = checkpointed(_sets_of(documents, chosen))
     links = documents.sparkSession.createDataFrame([], "a long, b long")
     roots = None
     while True:
