@@ -29,6 +29,7 @@ PERCENT = 75
 CLASSES = 1 << 16
 LOW_BITS = np.uint64(48)
 BUCKETS = 1 << 22
+PARTS = np.uint64(256)
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -36,26 +37,47 @@ def _node(shingles: np.ndarray) -> int:
     return (xxh3_64_intdigest(shingles.tobytes()) - 2 ** 63) if len(shingles) else 0
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each of PARTS parts, up to 255."""
+    return np.minimum(np.bincount((shingles % PARTS).astype(np.int64), minlength=int(PARTS)), 255).astype(np.uint8).tobytes()
+
+
+def _near_by_sketch(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets can be similar.
+
+    The numbers of shingles in the parts differ in sum by no more than the sets
+    themselves do, and that is limited for similar sets.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, int(PARTS)).astype(np.int16) for i in (3, 4))
+            limit = (100 - PERCENT) * batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array((100 + PERCENT) * np.abs(a - b).sum(axis=1, dtype=np.int64) <= limit))
+
+    return pairs.select("a", "b", "n", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long")
+
+
 def shingle_nodes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Each row's doc_id, n_shingles and node (equal sets share one), and the rank of each class of shingles by frequency."""
+    """Each row's doc_id, n_shingles, node (equal sets share one) and sketch, and the rank of each class of shingles by frequency."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CLASSES, np.int64)
-        names = ["doc_id", "n_shingles", "node", "class"]
+        names = ["doc_id", "n_shingles", "node", "sketch", "class"]
         for batch in batches:
-            sizes, nodes, texts = [], [], batch.column(1).to_pylist()
+            sizes, nodes, sketches, texts = [], [], [], batch.column(1).to_pylist()
             for start, end in slices(texts):
                 sets = shingle_sets(texts[start:end])
                 counts += np.bincount((np.concatenate(sets) >> LOW_BITS).astype(np.int64), minlength=CLASSES)
                 sizes += map(len, sets)
                 nodes += map(_node, sets)
+                sketches += map(_sketch, sets)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                                              pa.nulls(len(sizes), pa.int32())], names=names)
+                                              pa.array(sketches, pa.binary()), pa.nulls(len(sizes), pa.int32())], names=names)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.int64()), pa.array(counts[seen]), pa.nulls(len(seen), pa.int64()),
-                                          pa.array(seen.astype(np.int32))], names=names)
+                                          pa.nulls(len(seen), pa.binary()), pa.array(seen.astype(np.int32))], names=names)
 
     rows = checkpointed(documents.select(F.col("doc_id").cast("long"), "text")
-                        .mapInArrow(run, "doc_id long, n_shingles long, node long, class int"))
+                        .mapInArrow(run, "doc_id long, n_shingles long, node long, sketch binary, class int"))
     counted = rows.where("class IS NOT NULL").groupBy("class").agg(F.sum("n_shingles").alias("n")).toPandas()
     counts = np.zeros(CLASSES, np.int64)
     counts[counted["class"]] = counted["n"]
@@ -117,22 +139,12 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
     """(node, root) of all texts with a link between different sets of shingles."""
     order = Window.partitionBy("region").orderBy("node")
     by_size = Window.partitionBy("region").orderBy("n", "node")
-    placed = (_prefixes(documents, ranks).select("node", "n", F.posexplode("shingles").alias("place", "region"))
+    placed = (_prefixes(documents, ranks).select("node", "n", F.explode("shingles").alias("region"))
               .withColumn("same", F.lag("node").over(by_size)).where("same IS NULL OR same <> node"))
     # Similar sets have similar sizes, so a set needs a comparison only if the next smaller or larger one is near in size.
-    # Of two sets alone in a region, what follows the shingle must also suffice for the overlap they need.
-    before, after = (f(F.struct("n", "place")).over(by_size) for f in (F.lag, F.lead))
-    alone = F.lag("n", 2).over(by_size).isNull() & F.lead("n", 2).over(by_size).isNull() & (F.col("before").isNull() | F.col("after").isNull())
-    other = F.coalesce("before", "after")
-    overlap = 100 * F.least(F.col("n") - F.col("place"), other["n"] - other["place"])
-    members = checkpointed(
-        placed.withColumns({"before": before, "after": after}).withColumn("alone", alone)
-        .where(f"100 * before.n >= {PERCENT} * n OR 100 * n >= {PERCENT} * after.n")
-        .where(~F.col("alone") | (overlap * (100 + PERCENT) >= 100 * PERCENT * (F.col("n") + other["n"])))
-        .select("region", "node", "n"))
-    chosen = checkpointed(nodes.join(members.select("node").distinct(), "node", "left_semi")
-                          .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    sets = checkpointed(_sets_of(documents, chosen))
+    members = checkpointed(placed.withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
+                           .where(f"100 * before >= {PERCENT} * n OR 100 * n >= {PERCENT} * after").select("region", "node", "n"))
+    firsts = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     links = documents.sparkSession.createDataFrame([], "a long, b long")
     roots = None
     while True:
@@ -149,6 +161,10 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
         pairs = (members.join(centre, "region").where("root <> root_b")
                  .where(100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b"))
                  .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct())
+        of = [firsts.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
+        pairs = checkpointed(_near_by_sketch(pairs.join(of[0], "a").join(of[1], "b").withColumn("n", F.col("n_a") + F.col("n_b"))))
+        named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = checkpointed(_sets_of(documents, checkpointed(firsts.join(named, "node", "left_semi").select("doc_id"))))
         left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
         shared = F.size(F.array_intersect("of_a", "of_b"))
         found = (pairs.join(left, "a").join(right, "b")
