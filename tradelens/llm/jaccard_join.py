@@ -29,7 +29,7 @@ PERCENT = 75
 CLASSES = 1 << 16
 LOW_BITS = np.uint64(48)
 BUCKETS = 1 << 22
-PARTS = np.uint64(256)
+PARTS = np.uint64(128)
 
 
 def _node(shingles: np.ndarray) -> int:
