@@ -59,7 +59,7 @@ def test_upsert_replaces_a_reprocessed_file(spark, odd, scratch):
     assert_matches_sql(df, LD.UPSERT_FILE_MEAN_STATES_SQL, odd)
     lines = read_table(spark, odd, "trade_lines")
     one_file = lines.select("file_name").orderBy("file_name").first().file_name
-    LD.upsert_file_states(LD.file_mean_states(lines.where(F.col("file_name") == one_file)), path)
+    LD.upsert_file_states(lines.where(F.col("file_name") == one_file), path)
     assert_matches_sql(LD.read_file_states(spark, path), LD.UPSERT_FILE_MEAN_STATES_SQL, odd)
 
 

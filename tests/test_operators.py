@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tradelens.operators import (
     avg_by,
     best_per_group,
-    broadcast_if_small,
     count_by,
     max_by_key,
     mean_state,
@@ -85,12 +84,6 @@ def test_key_text_order(spark):
     assert pos == {None: 1, 1988: 2, 2020: 3, 999: 4}
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    assert "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().logical().toString().lower()
-    assert broadcast_if_small(small, 5) is small
-
-
 def test_report_laws(spark, sf001):
     tx = read_table(spark, sf001, "trade_records")
     n = tx.count()

@@ -9,13 +9,11 @@ from tradelens.operators.aggregates import (
     sum_by,
 )
 from tradelens.operators.filters import value_if_listed, where_all, where_equals
-from tradelens.operators.joins import broadcast_if_small
 from tradelens.operators.ranking import best_per_group, order_by_key_text, top_per_group
 
 __all__ = [
     "avg_by",
     "best_per_group",
-    "broadcast_if_small",
     "count_by",
     "max_by_key",
     "mean_state",

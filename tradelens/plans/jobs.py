@@ -31,17 +31,26 @@ from pyspark.sql import functions as F
 from tradelens.operators.aggregates import exact_mean
 from tradelens.plans import reports as R
 from tradelens.plans.lines import PARSED_LINES_SQL, SPLIT_LINES_SQL
-from tradelens.schema import DEFAULT_COUNTRY, DEFAULT_FLOW, DEFAULT_YEAR, LISTED_UNITS
-from tradelens.sources.lines import parse_lines, read_lines
+from tradelens.schema import (
+    DEFAULT_COUNTRY,
+    DEFAULT_FLOW,
+    DEFAULT_YEAR,
+    FIELD_SEPARATOR,
+    LISTED_UNITS,
+    TRADE_LAYOUT,
+    Field,
+)
+from tradelens.sources.lines import parse_lines, scan_lines
 from tradelens.sources.report_sink import report_lines, write_report
 
 
 @dataclass(frozen=True)
 class Job:
-    """A report over typed rows, its key columns and how its values are written."""
+    """A report over typed rows, its key columns, the fields it reads and how its values are written."""
 
     report: Callable[..., DataFrame]
     keys: tuple[str, ...]
+    fields: tuple[str, ...]
     render: Callable[[DataFrame], DataFrame] = lambda df: df
 
 
@@ -51,24 +60,35 @@ def _float_text(column: str) -> Callable[[DataFrame], DataFrame]:
 
 
 JOBS: dict[str, Job] = {
-    "brazil_transaction_count": Job(R.country_count, ("country_or_area",)),
-    "transactions_per_year": Job(R.count_per_year, ("year",)),
-    "flow_counts": Job(R.flow_counts, ("flow",)),
-    "average_value_per_year": Job(R.avg_value_per_year, ("year",), _float_text("avg_trade_usd")),
-    "brazil_exports_per_year": Job(R.export_counts, ("year",)),
-    "max_value_per_unit": Job(R.max_value_per_unit, ("quantity_name",)),
+    "brazil_transaction_count": Job(R.country_count, ("country_or_area",), ("country_or_area",)),
+    "transactions_per_year": Job(R.count_per_year, ("year",), ("year",)),
+    "flow_counts": Job(R.flow_counts, ("flow",), ("year", "flow")),
+    "average_value_per_year": Job(R.avg_value_per_year, ("year",), ("year", "trade_usd"), _float_text("avg_trade_usd")),
+    "brazil_exports_per_year": Job(R.export_counts, ("year",), ("country_or_area", "year", "flow")),
+    "max_value_per_unit": Job(R.max_value_per_unit, ("quantity_name",), ("year", "trade_usd", "quantity_name")),
+    "top_commodity_per_flow": Job(R.top_commodity_per_flow, ("flow",), ("year", "commodity", "flow", "quantity")),
+    "brazil_export_avg_price": Job(R.avg_export_price, ("quantity_name", "year", "category"),
+                                   ("country_or_area", "year", "flow", "trade_usd", "quantity_name", "category"),
+                                   _float_text("avg_trade_usd")),
+    "priciest_commodity_per_unit_year": Job(R.priciest_commodity, ("quantity_name", "year"),
+                                            ("year", "commodity", "trade_usd", "quantity_name")),
+    "transactions_per_flow_year": Job(R.count_per_flow_year, ("flow", "year"), ("year", "flow")),
 }
 
 
 def run_job(spark: SparkSession, name: str, input_paths: str | Sequence[str], output_path: str,
+            strict: bool = False, layout: Sequence[Field] = TRADE_LAYOUT, sep: str = FIELD_SEPARATOR,
             **params) -> DataFrame:
     """Run report job ``name`` on text files and write its report file; return the report.
 
-    The report (one row per key) is cached before writing, so returning it
-    does not rescan the input.
+    ``layout`` and ``sep`` say where the fields stand. With ``strict`` the job
+    fails on any absent or malformed field that it reads; otherwise those are
+    null. The report (one row per key) is cached before writing, so returning
+    it does not rescan the input; the caller may ``unpersist`` it.
     """
     job = JOBS[name]
-    report = job.report(parse_lines(read_lines(spark, input_paths)), **params).cache()
+    used = [field for field in layout if field.name in job.fields]
+    report = job.report(parse_lines(scan_lines(spark, input_paths), strict=strict, layout=used, sep=sep), **params).cache()
     write_report(job.render(report), output_path, list(job.keys))
     return report
 
@@ -154,27 +174,30 @@ def all_report_groups(tx: DataFrame, country: str = DEFAULT_COUNTRY, flow: str =
                       year: int = DEFAULT_YEAR, units: tuple[str, ...] = LISTED_UNITS) -> DataFrame:
     """Every report's groups from one grouping-sets aggregate over the typed rows.
 
-    Each row is expanded once per grouping set and aggregated partially
-    before the single shuffle; all aggregates are count, sum and max, so the
-    aggregation stays hash-based. ``__set`` names the grouping set of a row.
+    Rows are first aggregated by all that the reports tell apart, so the
+    expansion to the grouping sets copies groups, not records. All aggregates
+    are count, sum and max, so they stay hash-based. ``__set`` names the
+    grouping set of a row.
     """
-    flagged = tx.select(
-        "year", "flow", "commodity", "quantity_name", "category", "trade_usd", "quantity",
-        (F.col("country_or_area") == country).alias("is_country"),
-        (F.col("year") == year).alias("is_year"),
-        ((F.col("country_or_area") == country) & (F.col("flow") == flow)).alias("is_pair"),
-        F.when(F.col("quantity_name").isin(list(units)), F.col("trade_usd")).alias("listed"),
+    finest = tx.groupBy((F.col("country_or_area") == country).alias("is_country"), "year", "flow", "commodity",
+                        "quantity_name", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.count("trade_usd").alias("n_usd"), F.sum("trade_usd").alias("usd"),
+        F.sum("quantity").alias("amount"), F.max("trade_usd").alias("max_usd"))
+    flagged = finest.select(
+        "*", (F.col("year") == year).alias("is_year"),
+        (F.col("is_country") & (F.col("flow") == flow)).alias("is_pair"),
+        F.when(F.col("quantity_name").isin(list(units)), F.col("max_usd")).alias("listed"),
     )
     slices = _slices(year)
     sets = list(dict.fromkeys(s.grouping for s in slices.values()))
     columns = list(dict.fromkeys(c for g in sets for c in g))
     grouped = flagged.groupingSets([[F.col(c) for c in g] for g in sets], *columns).agg(
-        F.count(F.lit(1)).alias("n_transactions"),
-        F.count("trade_usd").alias("n_value"),
-        F.sum("trade_usd").alias("total"),
-        F.sum("quantity").alias("quantity_total"),
+        F.sum("n").alias("n_transactions"),
+        F.sum("n_usd").alias("n_value"),
+        F.sum("usd").alias("total"),
+        F.sum("amount").alias("quantity_total"),
         F.max("listed").alias("max_listed"),
-        F.max("trade_usd").alias("max_value"),
+        F.max("max_usd").alias("max_value"),
         F.grouping_id(*columns).alias("__gid"),
     )
     set_name = None
@@ -198,7 +221,7 @@ def all_reports(spark: SparkSession, input_paths: str | Sequence[str], output_ro
     ordered file per folder. Returns the written lines read back:
     ``report``, ``line``.
     """
-    groups = all_report_groups(parse_lines(read_lines(spark, input_paths)), country, flow, year, units)
+    groups = all_report_groups(parse_lines(scan_lines(spark, input_paths)), country, flow, year, units)
     groups = groups.cache()
     try:
         rendered = None
@@ -212,7 +235,12 @@ def all_reports(spark: SparkSession, input_paths: str | Sequence[str], output_ro
          .select("report", "line").write.partitionBy("report").text(output_root))
     finally:
         groups.unpersist()
-    return spark.read.option("lineSep", "\n").text(output_root).select("report", F.col("value").alias("line"))
+    schema = "line string, report string"
+    written = spark.read.schema(schema).option("lineSep", "\n").text(output_root).select("report", "line")
+    missing = set(_slices(year)) - {r["report"] for r in written.select("report").distinct().collect()}
+    for name in missing:  # a report without rows is an empty file
+        spark.createDataFrame([], "line string").write.mode("append").text(f"{output_root}/report={name}")
+    return written
 
 
 def report_from_groups(groups: DataFrame, name: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -257,6 +285,28 @@ SELECT quantity_name,
 FROM parsed_lines WHERE year = 2016 GROUP BY quantity_name
 """)
 
+JOB_TRANSACTIONS_PER_FLOW_YEAR_SQL = _parsed("""
+SELECT flow, year, count(*) AS n_transactions FROM parsed_lines GROUP BY flow, year
+""")
+
+JOB_BRAZIL_EXPORT_AVG_PRICE_SQL = _parsed("""
+SELECT quantity_name, year, category, CAST(sum(trade_usd) AS DOUBLE) / nullif(count(trade_usd), 0) AS avg_trade_usd
+FROM parsed_lines WHERE country_or_area = 'Brazil' AND flow = 'Export' GROUP BY quantity_name, year, category
+""")
+
+JOB_PRICIEST_COMMODITY_PER_UNIT_YEAR_SQL = _parsed("""
+SELECT quantity_name, year, commodity, CAST(trade_usd AS DOUBLE) AS max_trade_usd
+FROM parsed_lines WHERE trade_usd IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY quantity_name, year ORDER BY trade_usd DESC, commodity NULLS LAST) = 1
+""")
+
+JOB_TOP_COMMODITY_PER_FLOW_2016_SQL = _parsed("""
+SELECT flow, commodity, CAST(total AS DOUBLE) AS total_quantity
+FROM (SELECT flow, commodity, sum(quantity) AS total FROM parsed_lines
+      WHERE year = 2016 AND quantity IS NOT NULL GROUP BY flow, commodity) sums
+QUALIFY row_number() OVER (PARTITION BY flow ORDER BY total DESC, commodity NULLS LAST) = 1
+""")
+
 # The lines of every delivered file, as a scan of the files reads them back.
 READ_TEXT_LINES_SQL = """
 SELECT file_name,
@@ -276,6 +326,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--country", default=DEFAULT_COUNTRY)
     parser.add_argument("--flow", default=DEFAULT_FLOW)
     parser.add_argument("--year", type=int, default=DEFAULT_YEAR)
+    parser.add_argument("--strict", action="store_true", help="fail on absent or malformed fields that the job reads")
+    parser.add_argument("--sep", default=FIELD_SEPARATOR)
     args = parser.parse_args(argv)
     *inputs, output = args.input
     spark = build_session(app_name=f"tradelens-{args.job}")
@@ -285,8 +337,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     params = {"brazil_transaction_count": {"country": args.country},
               "flow_counts": {"year": args.year},
               "brazil_exports_per_year": {"country": args.country, "flow": args.flow},
+              "brazil_export_avg_price": {"country": args.country, "flow": args.flow},
+              "top_commodity_per_flow": {"year": args.year},
               "max_value_per_unit": {"year": args.year}}.get(args.job, {})
-    run_job(spark, args.job, inputs, output, **params)
+    run_job(spark, args.job, inputs, output, strict=args.strict, sep=args.sep, **params)
 
 
 if __name__ == "__main__":

@@ -6,8 +6,8 @@
   rows carry the id of the run that wrote them and become visible only when
   that run is recorded in the load log, so a run stopped half-way leaves
   nothing visible and its files are simply loaded again by the next run.
-* ``upsert_file_states`` keeps per-file mean states, replacing a file's rows
-  when it is reprocessed (dynamic partition overwrite by file).
+* ``upsert_file_states`` keeps per-file mean states; reading takes each file's
+  latest run, so reprocessing a file replaces its states.
 * ``write_tab_report`` writes a report file and reads its lines back.
 """
 
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tradelens.operators.joins import broadcast_if_small
 from tradelens.plans.lines import PARSED_LINES_SQL
 from tradelens.plans.reports import count_per_year
 from tradelens.schema import TRADE_COLUMNS
@@ -42,8 +41,8 @@ def load_lines(lines: DataFrame, table_path: str, mode: str = "errorifexists",
                files_per_year: int | None = None) -> None:
     """Write the typed rows of ``lines`` as a Parquet table partitioned by year.
 
-    By default rows are not shuffled: each task writes one file per year it
-    holds (the writer sorts its rows by year first). With ``files_per_year``
+    Rows are clustered by year before the write, and adaptive execution splits
+    large years, so files are few however many tasks read. With ``files_per_year``
     the rows are first clustered by year and a hash bucket of the line id,
     so each year gets at most that many files and a hot year is spread over
     that many writer tasks.
@@ -51,12 +50,19 @@ def load_lines(lines: DataFrame, table_path: str, mode: str = "errorifexists",
     typed = typed_lines(lines)
     if files_per_year:
         typed = typed.repartition(F.col("year"), F.pmod(F.xxhash64("line_id"), F.lit(files_per_year)))
+    else:
+        typed = typed.hint("rebalance", "year")
     typed.write.mode(mode).partitionBy("year").parquet(table_path)
 
 
 def read_loaded_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed table as written by ``load_lines``, in its column order."""
-    return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
+    return _with_int_year(spark.read.parquet(table_path))
+
+
+def _with_int_year(table: DataFrame) -> DataFrame:
+    """The table's columns; a partition column without any value would have no type."""
+    return table.withColumn("year", F.col("year").cast("int")).select(*TABLE_COLUMNS)
 
 
 def load_lines_to_table(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
@@ -102,63 +108,72 @@ LOG_COLUMNS = ("file_name", "load_run", "loaded_at")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table, or None if the path is missing or empty. Any other fault is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def loaded_files(spark: SparkSession, log_path: str) -> DataFrame:
-    """Files recorded in the load log, with the run that loaded them."""
+    """Files recorded in the load log, each with the first run that committed it."""
     log = _read_or_none(spark, log_path)
     if log is None:
         return spark.createDataFrame([], "file_name string, load_run string, loaded_at timestamp")
-    return log
+    return log.groupBy("file_name").agg(F.min(F.struct("loaded_at", "load_run")).alias("first")).select(
+        "file_name", "first.load_run", "first.loaded_at")
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, manifest: DataFrame, table_path: str,
                    log_path: str, received_before=None) -> int:
-    """Load the manifest's files that no earlier run loaded; return how many were loaded.
-
-    Files are taken from the manifest (optionally only those received before
-    a cut-off) minus the load log. Their typed rows are appended with this
-    run's id, then the run's files are appended to the log. A run that stops
-    before its log entry is invisible to ``read_incremental_table``, and its
-    files stay "new" for the next run; a run with nothing new writes nothing.
+    """Load the files that no earlier run loaded; return how many were loaded.
+
+    A file is new once it has lines, whether the manifest lists it or not
+    (optionally only if received before a cut-off; the manifest's time counts,
+    else that of the lines). Typed rows are appended with this run's id, then
+    the run's files are appended to the log. A run that stops before its log
+    entry is invisible to ``read_incremental_table``, and its files stay "new"
+    for the next run; a run with nothing new writes nothing.
     """
-    candidates = manifest.select("file_name", "received_at")
+    arrived = F.min("received_at") if "received_at" in lines.columns else F.lit(None).cast("timestamp")
+    listed = manifest.groupBy("file_name").agg(F.min("received_at").alias("listed_at"))
+    candidates = lines.groupBy("file_name").agg(arrived.alias("arrived_at")).join(listed, "file_name", "left")
     if received_before is not None:
-        candidates = candidates.where(F.col("received_at") < F.lit(received_before))
-    new_files = candidates.join(loaded_files(spark, log_path).select("file_name"), "file_name", "left_anti")
-    new_files = new_files.select("file_name").distinct().cache()
+        candidates = candidates.where(F.coalesce("listed_at", "arrived_at") < F.lit(received_before))
+    new_files = candidates.join(loaded_files(spark, log_path), "file_name", "left_anti").select("file_name").cache()
     try:
         n_new = new_files.count()
         if n_new == 0:
             return 0
         run_id = uuid.uuid4().hex
-        wanted = lines.join(broadcast_if_small(new_files), "file_name", "left_semi")
-        (typed_lines(wanted).withColumn("load_run", F.lit(run_id))
+        wanted = lines.join(new_files, "file_name", "left_semi")
+        (typed_lines(wanted).withColumn("load_run", F.lit(run_id)).hint("rebalance", "year")
          .write.mode("append").partitionBy("year").parquet(table_path))
-        (new_files.select("file_name", F.lit(run_id).alias("load_run"),
-                          F.current_timestamp().alias("loaded_at"))
-         .coalesce(1).write.mode("append").parquet(log_path))
+        _log_run(new_files, run_id, log_path)
         return n_new
     finally:
         new_files.unpersist()
 
 
+def _log_run(files: DataFrame, run_id: str, log_path: str) -> None:
+    """Record that a run is complete for these files; only then do its rows count."""
+    (files.select("file_name", F.lit(run_id).alias("load_run"), F.current_timestamp().alias("loaded_at"))
+     .coalesce(1).write.mode("append").parquet(log_path))
+
+
 def read_incremental_table(spark: SparkSession, table_path: str, log_path: str) -> DataFrame:
-    """Rows of committed runs only: each loaded file once, whatever runs stopped half-way."""
+    """Rows of committed runs only: each loaded file once, also if runs stopped half-way or overlapped."""
     table = _read_or_none(spark, table_path)
     if table is None:
         return typed_lines(spark.createDataFrame([], LINES_SCHEMA))
-    committed = broadcast_if_small(loaded_files(spark, log_path).select("file_name", "load_run"))
-    return table.join(committed, ["file_name", "load_run"], "left_semi").select(*TABLE_COLUMNS)
+    return _with_int_year(table.join(loaded_files(spark, log_path), ["file_name", "load_run"], "left_semi"))
 
 
 def incremental_load_new_files(spark: SparkSession, folder: str, table_path: str | None = None,
                                log_path: str | None = None) -> DataFrame:
-    """Load every not-yet-loaded file of a folder's manifest, then return the loaded table.
+    """Load every not-yet-loaded file of a folder, then return the loaded table.
 
     Without paths, a fresh table and log go under the shared checkpoint folder.
     """
@@ -183,25 +198,29 @@ def file_mean_states(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("trade_usd").cast("decimal(30,2)").alias("total"))
 
 
-def upsert_file_states(states: DataFrame, state_path: str) -> None:
-    """Store ``states`` keyed by file, replacing the stored rows of every file they cover.
+def upsert_file_states(lines: DataFrame, state_path: str) -> None:
+    """Store the mean states of every file in ``lines``, in place of any stored before.
 
-    The table is partitioned by file name and written with dynamic partition
-    overwrite, so reprocessing a file replaces its partition and leaves all
-    other files' states untouched.
+    States are appended with a run id, and the run's files are then logged. A
+    reprocessed file without any parsed value thus loses its old states.
     """
-    (states.repartition("file_name").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(state_path))
+    run_id = uuid.uuid4().hex
+    file_mean_states(lines).withColumn("load_run", F.lit(run_id)).write.mode("append").parquet(f"{state_path}/states")
+    _log_run(lines.select("file_name").distinct(), run_id, f"{state_path}/log")
 
 
 def read_file_states(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.parquet(state_path).select("file_name", "year", "flow", "n", "total")
+    """The states that each file's latest complete run computed."""
+    latest = spark.read.parquet(f"{state_path}/log").groupBy("file_name").agg(
+        F.max(F.struct("loaded_at", "load_run")).alias("last")).select("file_name", "last.load_run")
+    return (spark.read.parquet(f"{state_path}/states").join(latest, ["file_name", "load_run"], "left_semi")
+            .select("file_name", "year", "flow", "n", "total"))
 
 
 def upsert_file_mean_states(spark: SparkSession, folder: str, state_path: str | None = None) -> DataFrame:
     """Compute per-file mean states from a folder's lines, upsert them, and return the stored table."""
     state_path = state_path or new_scratch_path(spark, "file-states")
-    upsert_file_states(file_mean_states(read_table(spark, folder, "trade_lines")), state_path)
+    upsert_file_states(read_table(spark, folder, "trade_lines"), state_path)
     return read_file_states(spark, state_path)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.text import fold_name
 from tradelens.operators.aggregates import count_by
-from tradelens.operators.joins import broadcast_if_small
 from tradelens.sources.tables import read_table
 
 
@@ -46,7 +45,7 @@ def unknown_codes(tx: DataFrame, codes: DataFrame) -> DataFrame:
     it is broadcast, so the anti-join streams the trade rows without a
     shuffle and skewed codes cannot pile up in one task.
     """
-    listed = broadcast_if_small(codes.select("comm_code"))
+    listed = codes.select("comm_code")
     return count_by(tx.join(listed, "comm_code", "left_anti"), ["comm_code"])
 
 
@@ -60,7 +59,7 @@ def label_mismatches(tx: DataFrame, codes: DataFrame) -> DataFrame:
 
     A null commodity differs; codes missing from the classification give no rows.
     """
-    labels = broadcast_if_small(codes.select("comm_code", F.col("commodity").alias("expected_commodity")))
+    labels = codes.select("comm_code", F.col("commodity").alias("expected_commodity"))
     joined = tx.select("comm_code", "commodity").join(labels, "comm_code", "inner")
     differing = joined.where(~F.col("commodity").eqNullSafe(F.col("expected_commodity")))
     return count_by(differing, ["comm_code", "commodity", "expected_commodity"])

@@ -27,6 +27,12 @@ from tradelens.schema import FIELD_SEPARATOR, HEADER_PREFIX, TRADE_FIELD_COUNT,
 _PARTS = "__parts"
 
 
+def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Rows ``(file_name, value)`` of text files as they are, lines ending at ``\\n`` only."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.option("lineSep", "\n").text(paths).select(F.col("_metadata.file_name").alias("file_name"), "value")
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Scan text files into rows ``(file_name, value)``, one per line.
 
@@ -34,10 +40,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     it never leaks into the last field. Blank lines are rows. ``file_name`` is
     the file's base name, taken from the scan's file metadata.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.option("lineSep", "\n").text(paths)
-    return raw.select(F.col("_metadata.file_name").alias("file_name"),
-                      strip_final_cr("value").alias("value"))
+    return scan_lines(spark, paths).withColumn("value", strip_final_cr("value"))
 
 
 def drop_header(lines: DataFrame, value_col: str = "value", prefix: str = HEADER_PREFIX) -> DataFrame:
@@ -91,20 +94,21 @@ def project_fields(lines: DataFrame, layout: Sequence[Field] = TRADE_LAYOUT, *,
 
 
 def parse_lines(lines: DataFrame, *, value_col: str = "value", keep: Sequence[str] = (),
-                strict: bool = False, layout: Sequence[Field] = TRADE_LAYOUT) -> DataFrame:
+                strict: bool = False, layout: Sequence[Field] = TRADE_LAYOUT,
+                sep: str = FIELD_SEPARATOR) -> DataFrame:
     """Drop header lines, then parse the rest into typed trade rows.
 
     One row per non-header line; repeated lines give repeated rows. Fields
     past the layout are ignored.
     """
     return project_fields(drop_header(lines, value_col), layout, value_col=value_col,
-                          keep=keep, strict=strict)
+                          keep=keep, strict=strict, sep=sep)
 
 
 def read_transactions(spark: SparkSession, paths: str | Sequence[str], *, strict: bool = False,
                       layout: Sequence[Field] = TRADE_LAYOUT, sep: str = FIELD_SEPARATOR) -> DataFrame:
     """Read delimited trade files straight into typed rows (scan, drop headers, parse)."""
-    lines = drop_header(read_lines(spark, paths))
+    lines = drop_header(scan_lines(spark, paths))  # parsing removes the one final carriage return
     return project_fields(lines, layout, sep=sep, strict=strict)
 
 

@@ -26,6 +26,10 @@ from tradelens.sources.lines import parse_lines
 from tradelens.sources.tables import table_path
 
 
+# A file that arrives late keeps its old date; by default Spark ignores it for good after a week.
+MAX_FILE_AGE = "36500d"
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -41,7 +45,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     file-name filter.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
@@ -49,13 +53,13 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(folder.rstrip("/"))
 
 
-def read_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the text files arriving in ``folder`` as ``(file_name, value)`` lines.
 
     Files are taken oldest first; lines end at ``\\n`` and one final
     ``\\r`` is removed by the parser.
     """
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream.option("lineSep", "\n").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder).select(F.col("_metadata.file_name").alias("file_name"), "value")
@@ -89,25 +93,26 @@ def daily_load_count_updates(records: DataFrame) -> DataFrame:
                          "n_transactions")
 
 
-# State partitions of the streaming aggregations. Their state holds one row
-# per year, flow or day, which does not grow with the data, so a small fixed
-# number suits any input size (the partial aggregate before the state shuffle
-# still runs on every input partition).
+# State partitions for aggregations by year, flow or day. Their state does not
+# grow with the data, so a small fixed number suits any input size.
 STATE_PARTITIONS = 8
 
 
 def run_to_changelog(updates: DataFrame, checkpoint_path: str, output_path: str,
                      available_now: bool = True, processing_time: str | None = None,
-                     state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Run a streaming aggregation into a changelog folder, checkpointing its progress.
 
     With ``available_now`` the query processes everything that has arrived
     and stops (the call waits for it); otherwise it keeps running on the
     given processing-time trigger and the running query is returned.
-    ``state_partitions`` applies when the checkpoint is new; a restarted
-    query keeps the count stored in its checkpoint.
+    ``state_partitions``, by default the session's shuffle partitions, applies
+    when the checkpoint is new; a restarted query keeps the count stored there.
     """
     out = output_path.rstrip("/")
+    spark = updates.sparkSession
+    # Gives the changelog its columns, also if nothing has arrived yet.
+    spark.createDataFrame([], updates.schema).write.mode("ignore").parquet(f"{out}/epoch=-1")
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
@@ -116,9 +121,8 @@ def run_to_changelog(updates: DataFrame, checkpoint_path: str, output_path: str,
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "1 minute")
-    spark = updates.sparkSession
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or previous))
     try:
         query = writer.start()
     finally:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.session import new_scratch_path
 from tradelens.streaming.aggregates import (
+    STATE_PARTITIONS,
     average_value_per_year_updates,
     daily_load_count_updates,
     flow_year_count_updates,
@@ -22,7 +23,7 @@ from tradelens.streaming.aggregates import (
 def _run(spark: SparkSession, updates: DataFrame, keys: list[str], label: str,
          work_path: str | None) -> DataFrame:
     base = work_path or new_scratch_path(spark, label)
-    run_to_changelog(updates, f"{base}/checkpoint", f"{base}/changelog")
+    run_to_changelog(updates, f"{base}/checkpoint", f"{base}/changelog", state_partitions=STATE_PARTITIONS)
     return read_changelog(spark, f"{base}/changelog", keys)
 
 
