@@ -14,7 +14,7 @@ OWN_PART = 1 / 64
 BINS = 256
 MEASURES = ("size", "words", "rows")
 # Bytes count most in a placement, since the shards' sizes must come out near equal.
-IMPORTANCE = np.array([8.0, 1.0, 1.0])
+IMPORTANCE = np.array([200.0, 1.0, 1.0])
 
 
 def pack(items: np.ndarray, shards: int) -> np.ndarray:
