@@ -29,7 +29,6 @@ PERCENT = 75
 CLASSES = 1 << 16
 LOW_BITS = np.uint64(48)
 BUCKETS = 1 << 22
-PARTS = np.uint64(128)
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -38,8 +37,16 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
-    """How many shingles fall in each of PARTS parts, up to 255."""
-    return np.minimum(np.bincount((shingles % PARTS).astype(np.int64), minlength=int(PARTS)), 255).astype(np.uint8).tobytes()
+    """How many shingles fall in each part by their low bits, up to 255; there are four to eight shingles a part."""
+    parts = 1 << max(4, (len(shingles) // 4).bit_length() - 1)
+    return np.minimum(np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts), 255).astype(np.uint8).tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of how many shingles only one of two sets has; the finer sketch is folded to the other's parts."""
+    parts = min(len(a), len(b))
+    counts = [np.frombuffer(x, np.uint8).reshape(-1, parts).sum(axis=0, dtype=np.int64) for x in (a, b)]
+    return int(np.abs(counts[0] - counts[1]).sum())
 
 
 def _near_by_sketch(pairs: DataFrame) -> DataFrame:
@@ -50,9 +57,9 @@ def _near_by_sketch(pairs: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, int(PARTS)).astype(np.int16) for i in (3, 4))
-            limit = (100 - PERCENT) * batch.column(2).to_numpy()
-            yield batch.select([0, 1]).filter(pa.array((100 + PERCENT) * np.abs(a - b).sum(axis=1, dtype=np.int64) <= limit))
+            n, *sketches = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            near = [(100 + PERCENT) * _least_difference(a, b) <= (100 - PERCENT) * size for size, a, b in zip(n, *sketches)]
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
     return pairs.select("a", "b", "n", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long")
 
