@@ -4,9 +4,10 @@ A byte is removed if a passage of LENGTH bytes that covers it also starts
 earlier in the corpus. Sorting all suffixes of a corpus in one place does not
 scale, so passages are first dealt to shards: each holds an anchor, the
 GRAM-byte string with the smallest hash in it, and equal passages have equal
-anchors. Only anchors that occur twice matter. Every shard sorts the suffixes
-of its anchors' surroundings, and a group of passages too large for one suffix
-array is cut into several, merged by binary search.
+anchors. Only anchors that occur twice matter, and of places with equal
+surroundings only the first. Every shard sorts the suffixes of what is left,
+and a group of passages too large for one suffix array is cut into several,
+merged by binary search.
 """
 
 from __future__ import annotations
@@ -29,11 +30,8 @@ FACTOR = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 # Bytes of passages sorted in one suffix array.
 ARRAY_BYTES = 3_000_000
-
-
-def _node(data: bytes) -> int:
-    """Identity of a text."""
-    return xxh3_64_intdigest(data)
+# Stands for a null doc_id.
+NO_ID = -2 ** 63
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -47,9 +45,9 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor places of a text's bytes, the hash at every place, and the anchor hash of the passage at each start."""
+    """Runs of passage starts that share an anchor: first start, last start and the anchor's hash."""
     if len(data) < LENGTH:
-        return (np.zeros(0, np.int64), *(np.zeros(0, np.uint64),) * 2)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     grams, size = data.astype(np.uint64) + np.uint64(1), 1
     while size < GRAM:
         # Joins each string with the one that ends it at the new length; they may overlap.
@@ -60,8 +58,16 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     grams ^= grams >> np.uint64(29)
     least = _slide(grams, CHOICES, np.minimum)
     edge = np.zeros(CHOICES - 1, np.uint64)
-    highest = _slide(np.concatenate([edge, least, edge]), CHOICES, np.maximum)
-    return np.flatnonzero(grams == highest), grams, least
+    places = np.flatnonzero(grams == _slide(np.concatenate([edge, least, edge]), CHOICES, np.maximum))
+    hashes = grams[places]
+    # A passage's anchor is the first place from its start on that has the least hash.
+    which = np.searchsorted(places, np.arange(len(least)))
+    wrong = np.flatnonzero(hashes[which] != least)
+    while len(wrong):
+        which[wrong] += 1
+        wrong = wrong[hashes[which[wrong]] != least[wrong]]
+    low = np.flatnonzero(np.concatenate([[True], which[1:] != which[:-1]]))
+    return low, np.append(low[1:], len(least)) - 1, hashes[which[low]]
 
 
 def passage_classes(data: np.ndarray) -> np.ndarray:
@@ -98,39 +104,43 @@ def passage_classes(data: np.ndarray) -> np.ndarray:
 
 
 def _anchor_rows(documents: DataFrame) -> DataFrame:
-    """(anchor, node, place): the anchors of every text; equal texts share a node."""
+    """(anchor, around, node, low, high): every text's runs of starts, with a hash of the bytes their passages cover.
+
+    Copies of a text within a task count once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
         for batch in batches:
-            nodes, lists = [], []
-            for text in batch.column(0):
-                data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                places, grams, _ = anchors(np.frombuffer(data, np.uint8))
-                nodes.append(np.full(len(places), _node(data), np.uint64))
-                lists.append((grams[places], places))
-            if lists:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in
-                                                  ([g for g, _ in lists], nodes, [p for _, p in lists])], names=["anchor", "node", "place"])
-
-    return documents.select("text").mapInArrow(run, "anchor long, node long, place long")
+            parts = []
+            for node, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if node in done:
+                    continue
+                done.add(node)
+                data = text.as_py().encode("utf-8", "surrogatepass")
+                low, high, hashes = anchors(np.frombuffer(data, np.uint8))
+                around = [xxh3_64_intdigest(data[a:b]) for a, b in zip(low.tolist(), (high + LENGTH).tolist())]
+                parts.append((hashes.view(np.int64), np.array(around, np.uint64).view(np.int64), np.full(len(low), node), low, high))
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*parts)],
+                                                 names=["anchor", "around", "node", "low", "high"])
+
+    return (documents.where(F.octet_length("text") >= LENGTH).select("node", "text")
+            .mapInArrow(run, "anchor long, around long, node long, low long, high long"))
 
 
 def _surroundings(texts: DataFrame) -> DataFrame:
-    """(anchor, doc_id, start, passages): for the listed places, the bytes of all passages with that anchor."""
+    """(anchor, doc_id, start, passages): the bytes that the passages of each listed run cover."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: tuple[list, ...] = [], [], [], []
-            for i in range(batch.num_rows):
-                data = batch.column(1)[i].as_py().encode("utf-8", "surrogatepass")
-                _, grams, least = anchors(np.frombuffer(data, np.uint8))
-                for place in batch.column(2)[i].as_py():
-                    own = np.flatnonzero(least[max(0, place - CHOICES + 1):place + 1] == grams[place]) + max(0, place - CHOICES + 1)
-                    for part, value in zip(rows, (int(grams[place].view(np.int64)), i, int(own[0]), data[own[0]:own[-1] + LENGTH])):
-                        part.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int64()), batch.column(0).take(pa.array(rows[1], pa.int64())),
-                                              pa.array(rows[2], pa.int64()), pa.array(rows[3], pa.binary())],
-                                             names=["anchor", "doc_id", "start", "passages"])
+            for doc_id, text, runs in zip(*(batch.column(i) for i in range(3))):
+                data = text.as_py().encode("utf-8", "surrogatepass")
+                runs = runs.values
+                anchor, low, high = (runs.field(i) for i in range(3))
+                passages = [data[a:b + LENGTH] for a, b in zip(low.to_pylist(), high.to_pylist())]
+                yield pa.RecordBatch.from_arrays([anchor, pa.repeat(doc_id, len(low)), low, pa.array(passages, pa.binary())],
+                                                 names=["anchor", "doc_id", "start", "passages"])
 
-    return texts.select("doc_id", "text", "places").mapInArrow(run, "anchor long, doc_id long, start long, passages binary")
+    return texts.select("doc_id", "text", "runs").mapInArrow(run, "anchor long, doc_id long, start long, passages binary")
 
 
 def _repeats(rows: list[tuple], seen: np.ndarray) -> tuple[list[tuple], np.ndarray]:
@@ -196,28 +206,38 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     and earlier means a smaller doc_id, or the same and an earlier start. All
     passages are judged on the texts as given. Later copies of a text of LENGTH
     bytes or more lose everything. Rows with the same doc_id and text count as
-    one document. Other columns are ignored.
+    one document. A null doc_id comes before all others. Other columns are
+    ignored.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    order = Window.partitionBy("anchor").orderBy("node", "place")
-    node, place, later = F.lag("node").over(order), F.lag("place").over(order), F.lead("node").over(order)
-    distinct = (_anchor_rows(documents).withColumn("n", node).withColumn("p", place)
-                .where("n IS NULL OR n <> node OR p <> place"))
-    places = (distinct.withColumn("n", node).withColumn("p", later).where("n IS NOT NULL OR p IS NOT NULL")
-              .groupBy("node").agg(F.collect_list("place").alias("places")))
-
-    def make():
-        return lambda texts: {"node": np.array([_node(t.encode("utf-8", "surrogatepass")) for t in texts], np.uint64).view(np.int64)}
-
-    nodes = checkpointed(map_texts(documents, make, "node long"))
+    documents = (documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                                  F.coalesce("text", F.lit("")).alias("text"))
+                 .withColumn("node", F.xxhash64("text")))
+    nodes = checkpointed(documents.select("doc_id", "node").distinct())
     firsts = nodes.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    wanted = checkpointed(places.join(firsts, "node").select(F.col("first_id").alias("doc_id"), "node", "places"))
-    around = _surroundings(documents.join(wanted, "doc_id"))
+
+    order = Window.partitionBy("anchor").orderBy("around", "node", "low")
+    before, after = F.lag(F.struct("node", "low")).over(order), F.lead("node").over(order)
+    repeated = (_anchor_rows(documents).withColumn("before", before)
+                .where("before IS NULL OR before.node <> node OR before.low <> low")
+                .withColumns({"before": before, "after": after}).where("before IS NOT NULL OR after IS NOT NULL"))
+    # Where all bytes around an anchor are equal, all passages but the first place's are repeats.
+    equal = Window.partitionBy("anchor", "around").orderBy("doc_id", "low")
+    runs = checkpointed(repeated.select("anchor", "around", "node", "low", "high").join(firsts, "node")
+                        .withColumnRenamed("first_id", "doc_id").repartition("anchor")
+                        .withColumn("nth", F.row_number().over(equal)))
+    different = Window.partitionBy("anchor").orderBy("around")
+    compared = (runs.where("nth = 1").withColumns({"before": F.lag("around").over(different), "after": F.lead("around").over(different)})
+                .where("before IS NOT NULL OR after IS NOT NULL")
+                .groupBy("doc_id", "node").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs")))
+    around = _surroundings(documents.join(compared, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"]))
     spans = (_repeated_starts(around.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start"))
-             .groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("runs")))
-    known = (nodes.join(firsts, "node").select("doc_id", (F.col("doc_id") == F.col("first_id")).alias("is_first"))
+             .union(runs.where("nth > 1").select("doc_id", "low", "high"))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("runs")))
+    known = (nodes.join(firsts, "node").select("doc_id", "node", (F.col("doc_id") == F.col("first_id")).alias("is_first"))
              .join(spans, "doc_id", "left"))
-    return documents.join(known, "doc_id").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return (documents.join(known, ["doc_id", "node"]).select("doc_id", "text", "is_first", "runs")
+            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
