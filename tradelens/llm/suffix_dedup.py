@@ -103,29 +103,34 @@ def passage_classes(data: np.ndarray) -> np.ndarray:
     return rank[:n]
 
 
-def _anchor_rows(documents: DataFrame) -> DataFrame:
-    """(anchor, around, node, low, high): every text's runs of starts, with a hash of the bytes their passages cover.
+def _anchor_rows(texts: DataFrame) -> DataFrame:
+    """(anchor, around, doc_id, low, high): every text's runs of starts, with a hash of the bytes their passages cover.
 
-    Copies of a text within a task count once.
+    Of equal surroundings in one batch only the first can be the first of all.
+    The others have a null ``around`` and a number of their own for an anchor,
+    so that a very common line is not gathered in one task.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: set[int] = set()
         for batch in batches:
             parts = []
-            for node, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if node in done:
-                    continue
-                done.add(node)
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = text.as_py().encode("utf-8", "surrogatepass")
                 low, high, hashes = anchors(np.frombuffer(data, np.uint8))
                 around = [xxh3_64_intdigest(data[a:b]) for a, b in zip(low.tolist(), (high + LENGTH).tolist())]
-                parts.append((hashes.view(np.int64), np.array(around, np.uint64).view(np.int64), np.full(len(low), node), low, high))
-            if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*parts)],
-                                                 names=["anchor", "around", "node", "low", "high"])
-
-    return (documents.where(F.octet_length("text") >= LENGTH).select("node", "text")
-            .mapInArrow(run, "anchor long, around long, node long, low long, high long"))
+                parts.append((hashes.view(np.int64), np.array(around, np.uint64).view(np.int64), np.full(len(low), doc_id), low, high))
+            if not parts:
+                continue
+            anchor, around, doc, low, high = map(np.concatenate, zip(*parts))
+            order = np.lexsort((low, doc, around, anchor))
+            anchor, around, doc, low, high = (c[order] for c in (anchor, around, doc, low, high))
+            new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1])])
+            head = np.flatnonzero(new)[np.cumsum(new) - 1]
+            later = (doc != doc[head]) | (low != low[head])
+            anchor = np.where(later, anchor ^ (doc * 1_000_003 + low) * 0x9E3779B97F4A7C1, anchor)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(around, mask=later), *map(pa.array, (doc, low, high))],
+                                             names=["anchor", "around", "doc_id", "low", "high"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "anchor long, around long, doc_id long, low long, high long")
 
 
 def _surroundings(texts: DataFrame) -> DataFrame:
@@ -206,8 +211,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     and earlier means a smaller doc_id, or the same and an earlier start. All
     passages are judged on the texts as given. Later copies of a text of LENGTH
     bytes or more lose everything. Rows with the same doc_id and text count as
-    one document. A null doc_id comes before all others. Other columns are
-    ignored.
+    one document; different texts must not share a doc_id. A null doc_id comes
+    before all others. Other columns are ignored.
     """
     documents = (documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                                   F.coalesce("text", F.lit("")).alias("text"))
@@ -215,23 +220,25 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     nodes = checkpointed(documents.select("doc_id", "node").distinct())
     firsts = nodes.groupBy("node").agg(F.min("doc_id").alias("first_id"))
 
-    order = Window.partitionBy("anchor").orderBy("around", "node", "low")
-    before, after = F.lag(F.struct("node", "low")).over(order), F.lead("node").over(order)
-    repeated = (_anchor_rows(documents).withColumn("before", before)
-                .where("before IS NULL OR before.node <> node OR before.low <> low")
-                .withColumns({"before": before, "after": after}).where("before IS NOT NULL OR after IS NOT NULL"))
+    once = documents.join(firsts.withColumnRenamed("first_id", "doc_id"), ["doc_id", "node"], "left_semi")
+
     # Where all bytes around an anchor are equal, all passages but the first place's are repeats.
-    equal = Window.partitionBy("anchor", "around").orderBy("doc_id", "low")
-    runs = checkpointed(repeated.select("anchor", "around", "node", "low", "high").join(firsts, "node")
-                        .withColumnRenamed("first_id", "doc_id").repartition("anchor")
-                        .withColumn("nth", F.row_number().over(equal)))
+    order = Window.partitionBy("anchor").orderBy("around", "doc_id", "low")
+    before, after = F.lag(F.struct("around", "doc_id", "low")).over(order), F.lead("doc_id").over(order)
+    runs = checkpointed(_anchor_rows(once).withColumn("before", before)
+                        .where("before IS NULL OR before.doc_id <> doc_id OR before.low <> low")
+                        .withColumn("after", after).where("around IS NULL OR before IS NOT NULL OR after IS NOT NULL")
+                        .select("anchor", "around", "doc_id", "low", "high",
+                                F.expr("around IS NULL OR coalesce(before.around = around, false)").alias("again")))
     different = Window.partitionBy("anchor").orderBy("around")
-    compared = (runs.where("nth = 1").withColumns({"before": F.lag("around").over(different), "after": F.lead("around").over(different)})
+    compared = (runs.where("NOT again").withColumns({"before": F.lag("around").over(different), "after": F.lead("around").over(different)})
                 .where("before IS NOT NULL OR after IS NOT NULL")
-                .groupBy("doc_id", "node").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs")))
+                .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "low", "high")).alias("runs")))
+    # The same exchange of all texts serves this join and the last one.
+    compared = compared.join(firsts.withColumnRenamed("first_id", "doc_id"), "doc_id")
     around = _surroundings(documents.join(compared, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"]))
     spans = (_repeated_starts(around.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start"))
-             .union(runs.where("nth > 1").select("doc_id", "low", "high"))
+             .union(runs.where("again").select("doc_id", "low", "high"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("runs")))
     known = (nodes.join(firsts, "node").select("doc_id", "node", (F.col("doc_id") == F.col("first_id")).alias("is_first"))
              .join(spans, "doc_id", "left"))
