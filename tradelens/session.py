@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Exact money: decimal overflow fails instead of silently turning null.
     "spark.sql.ansi.enabled": "true",
+    # Sketches of a few thousand groups stay in a hash table instead of sorting the raw rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Jobs run unattended; no web UI is served.
     "spark.ui.enabled": "false",
 }
