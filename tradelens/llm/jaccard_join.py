@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from tradelens.llm.components import connected_components
 from tradelens.llm.shingles import shingle_sets
-from tradelens.llm.texts import checkpointed, map_texts, read_documents, slices
+from tradelens.llm.texts import map_texts, read_documents, slices, stored
 
 PERCENT = 75
 # Shingles are counted in so many classes of hashes, to put frequent ones last.
@@ -83,8 +83,8 @@ def shingle_nodes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
         yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.int64()), pa.array(counts[seen]), pa.nulls(len(seen), pa.int64()),
                                           pa.nulls(len(seen), pa.binary()), pa.array(seen.astype(np.int32))], names=names)
 
-    rows = checkpointed(documents.select(F.col("doc_id").cast("long"), "text")
-                        .mapInArrow(run, "doc_id long, n_shingles long, node long, sketch binary, class int"))
+    rows = stored(documents.select(F.col("doc_id").cast("long"), "text")
+                  .mapInArrow(run, "doc_id long, n_shingles long, node long, sketch binary, class int"), "nodes")
     counted = rows.where("class IS NOT NULL").groupBy("class").agg(F.sum("n_shingles").alias("n")).toPandas()
     counts = np.zeros(CLASSES, np.int64)
     counts[counted["class"]] = counted["n"]
@@ -149,10 +149,9 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
     placed = (_prefixes(documents, ranks).select("node", "n", F.explode("shingles").alias("region"))
               .withColumn("same", F.lag("node").over(by_size)).where("same IS NULL OR same <> node"))
     # Similar sets have similar sizes, so a set needs a comparison only if the next smaller or larger one is near in size.
-    members = checkpointed(placed.withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
-                           .where(f"100 * before >= {PERCENT} * n OR 100 * n >= {PERCENT} * after").select("region", "node", "n"))
+    members = stored(placed.withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
+                     .where(f"100 * before >= {PERCENT} * n OR 100 * n >= {PERCENT} * after").select("region", "node", "n"), "members")
     firsts = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    links = documents.sparkSession.createDataFrame([], "a long, b long")
     roots = None
     while True:
         labelled = members.withColumn("root", F.col("node"))
@@ -160,8 +159,7 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
             labelled = (members.join(roots, "node", "left").select("region", "node", "n", F.coalesce("root", "node").alias("root")))
         # Where all are in one component, nothing is left to compare.
         mixed = labelled.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        members = checkpointed(labelled.join(mixed.select("region"), "region", "left_semi")
-                               .withColumn("nth", F.row_number().over(order)))
+        members = stored(labelled.join(mixed.select("region"), "region", "left_semi").withColumn("nth", F.row_number().over(order)), "members")
         if members.isEmpty():
             break
         centre = members.where(F.col("nth") <= pivots).select("region", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "root")))
@@ -169,18 +167,18 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
                  .where(100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b"))
                  .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct())
         of = [firsts.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
-        pairs = checkpointed(_near_by_sketch(pairs.join(of[0], "a").join(of[1], "b").withColumn("n", F.col("n_a") + F.col("n_b"))))
+        pairs = stored(_near_by_sketch(pairs.join(of[0], "a").join(of[1], "b").withColumn("n", F.col("n_a") + F.col("n_b"))), "pairs")
         named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = checkpointed(_sets_of(documents, checkpointed(firsts.join(named, "node", "left_semi").select("doc_id"))))
+        sets = stored(_sets_of(documents, stored(firsts.join(named, "node", "left_semi").select("doc_id"), "chosen")), "sets")
         left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
         shared = F.size(F.array_intersect("of_a", "of_b"))
         found = (pairs.join(left, "a").join(right, "b")
                  .where(100 * shared >= PERCENT * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
-        links = checkpointed(links.union(found))
-        roots = checkpointed(connected_components(links))
+        links = found if roots is None else roots.toDF("a", "b").union(found)
+        roots = stored(connected_components(links), "roots")
         members = members.where(F.col("nth") > pivots).select("region", "node", "n")
         pivots *= growth
-    return roots if roots is not None else links.toDF("node", "root")
+    return documents.sparkSession.createDataFrame([], "node long, root long") if roots is None else roots
 
 
 def jaccard_components(documents: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.session import checkpoint_root
+from tradelens.session import checkpoint_root, new_scratch_path
 
 # Characters handled at once; one longer text is a slice of its own.
 SLICE_CHARS = 2_000_000
@@ -95,6 +95,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """The frame, written as Parquet to the cluster's shared folder and read again.
+
+    Unlike a checkpoint, the table has a known size, so Spark can broadcast a
+    small one instead of shuffling both sides of a join.
+    """
+    path = new_scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def read_documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """A stored table of texts."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
