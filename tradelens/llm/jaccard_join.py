@@ -149,19 +149,11 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
     placed = (_prefixes(documents, ranks).select("node", "n", F.explode("shingles").alias("region"))
               .withColumn("same", F.lag("node").over(by_size)).where("same IS NULL OR same <> node"))
     # Similar sets have similar sizes, so a set needs a comparison only if the next smaller or larger one is near in size.
-    members = stored(placed.withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
-                     .where(f"100 * before >= {PERCENT} * n OR 100 * n >= {PERCENT} * after").select("region", "node", "n"), "members")
+    members = (placed.withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
+               .where(f"100 * before >= {PERCENT} * n OR 100 * n >= {PERCENT} * after").select("region", "node", "n", F.col("node").alias("root")))
     firsts = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     roots = None
-    while True:
-        labelled = members.withColumn("root", F.col("node"))
-        if roots is not None:
-            labelled = (members.join(roots, "node", "left").select("region", "node", "n", F.coalesce("root", "node").alias("root")))
-        # Where all are in one component, nothing is left to compare.
-        mixed = labelled.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        members = stored(labelled.join(mixed.select("region"), "region", "left_semi").withColumn("nth", F.row_number().over(order)), "members")
-        if members.isEmpty():
-            break
+    while not (members := stored(members.withColumn("nth", F.row_number().over(order)), "members")).isEmpty():
         centre = members.where(F.col("nth") <= pivots).select("region", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "root")))
         pairs = (members.join(centre, "region").where("root <> root_b")
                  .where(100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b"))
@@ -175,8 +167,12 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
         found = (pairs.join(left, "a").join(right, "b")
                  .where(100 * shared >= PERCENT * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
         links = found if roots is None else roots.toDF("a", "b").union(found)
-        roots = stored(connected_components(links), "roots")
-        members = members.where(F.col("nth") > pivots).select("region", "node", "n")
+        roots = connected_components(links)
+        left = (members.where(F.col("nth") > pivots).select("region", "node", "n").join(roots, "node", "left")
+                .select("region", "node", "n", F.coalesce("root", "node").alias("root")))
+        # Where all are in one component, nothing is left to compare.
+        mixed = left.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        members = left.join(mixed.select("region"), "region", "left_semi")
         pivots *= growth
     return documents.sparkSession.createDataFrame([], "node long, root long") if roots is None else roots
 
