@@ -1,7 +1,7 @@
 """Benchmark decontamination: find passages of benchmark items in documents.
 
-Every window of a document that is as long as an item gets a SimHash
-fingerprint. An index of fingerprint blocks finds all items within a Hamming
+Every window of a document that is as long as an item, or the whole document if
+it is shorter, gets a SimHash fingerprint. An index of fingerprint blocks finds all items within a Hamming
 radius, and the exact similarity of the shingles, each weighted by how often it
 occurs, decides.
 """
@@ -96,16 +96,18 @@ class Items:
             return best
         for length, (index, known) in self.by_length.items():
             size = max(1, length - WORDS + 1)
-            if length > len(values) or length < WORDS and length != len(values):
+            # A text shorter than the item is one window.
+            own = min(size, len(shingles))
+            if 100 * own < PERCENT * size or length < WORDS and length != len(values):
                 continue
-            # Two equally long windows this similar share at least so many shingles.
-            least = 2 * PERCENT * size / (100 + PERCENT)
-            for start in np.flatnonzero(shared[size:] - shared[:-size] >= least - 1e-9).tolist():
-                window = shingles[start:start + size]
+            # A window and an item this similar share at least so many shingles.
+            least = PERCENT * (own + size) / (100 + PERCENT)
+            for start in np.flatnonzero(shared[own:] - shared[:-own] >= least - 1e-9).tolist():
+                window = shingles[start:start + own]
                 for item_id, weights in (known[i] for i in index.within(simhash(window))):
                     both = (Counter(window.tolist()) & weights).total()
-                    similarity = both / (2 * size - both)
-                    if 100 * both >= PERCENT * (2 * size - both) and similarity > best.get(item_id, (0,))[0]:
+                    similarity = both / (own + size - both)
+                    if 100 * both >= PERCENT * (own + size - both) and similarity > best.get(item_id, (0,))[0]:
                         best[item_id] = similarity, start
         return best
 
@@ -113,8 +115,9 @@ class Items:
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, block_items: int = 20_000) -> DataFrame:
     """(doc_id, item_id, similarity, first_word) for every item that a document holds a passage of.
 
-    A passage is a window of as many words as the item whose five-word shingles
-    have a weighted similarity of at least 75 % with the item's. Case, signs and
+    A passage is a window of as many words as the item, or the whole of a shorter
+    text, whose five-word shingles have a weighted similarity of at least 75 %
+    with the item's. Case, signs and
     words of signs only do not count; ``first_word`` counts the other words from 0.
     An item of fewer than five words is found only where it is the whole text.
     Null and empty texts and items match nothing; repeated items and documents
