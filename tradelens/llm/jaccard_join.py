@@ -29,6 +29,8 @@ PERCENT = 75
 CLASSES = 1 << 16
 LOW_BITS = np.uint64(48)
 BUCKETS = 1 << 22
+# Names a row for looking up its text; unlike doc_id never null.
+ROW = "_row"
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -65,26 +67,27 @@ def _near_by_sketch(pairs: DataFrame) -> DataFrame:
 
 
 def shingle_nodes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Each row's doc_id, n_shingles, node (equal sets share one) and sketch, and the rank of each class of shingles by frequency."""
+    """Each row's doc_id, ROW, n_shingles, node (equal sets share one) and sketch, and the rank of each class of shingles by frequency."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CLASSES, np.int64)
-        names = ["doc_id", "n_shingles", "node", "sketch", "class"]
+        names = ["doc_id", ROW, "n_shingles", "node", "sketch", "class"]
         for batch in batches:
-            sizes, nodes, sketches, texts = [], [], [], batch.column(1).to_pylist()
+            sizes, nodes, sketches, texts = [], [], [], batch.column(2).to_pylist()
             for start, end in slices(texts):
                 sets = shingle_sets(texts[start:end])
                 counts += np.bincount((np.concatenate(sets) >> LOW_BITS).astype(np.int64), minlength=CLASSES)
                 sizes += map(len, sets)
                 nodes += map(_node, sets)
                 sketches += map(_sketch, sets)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                                               pa.array(sketches, pa.binary()), pa.nulls(len(sizes), pa.int32())], names=names)
         seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.int64()), pa.array(counts[seen]), pa.nulls(len(seen), pa.int64()),
-                                          pa.nulls(len(seen), pa.binary()), pa.array(seen.astype(np.int32))], names=names)
+        none = pa.nulls(len(seen), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[seen]), none, pa.nulls(len(seen), pa.binary()),
+                                          pa.array(seen.astype(np.int32))], names=names)
 
-    rows = stored(documents.select(F.col("doc_id").cast("long"), "text")
-                  .mapInArrow(run, "doc_id long, n_shingles long, node long, sketch binary, class int"), "nodes")
+    rows = stored(documents.select(F.col("doc_id").cast("long"), ROW, "text")
+                  .mapInArrow(run, f"doc_id long, {ROW} long, n_shingles long, node long, sketch binary, class int"), "nodes")
     counted = rows.where("class IS NOT NULL").groupBy("class").agg(F.sum("n_shingles").alias("n")).toPandas()
     counts = np.zeros(CLASSES, np.int64)
     counts[counted["class"]] = counted["n"]
@@ -117,29 +120,30 @@ def _lists(sets: list[np.ndarray]) -> pa.ListArray:
 
 
 def _sets_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """(node, shingles) of the documents whose doc_id is among the chosen.
+    """(node, shingles) of the documents whose ROW is among the chosen, once for each.
 
     A bitmap of fixed size passes over most of the others before anything is
     shuffled; the join then settles it.
     """
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    bucket = F.pmod(F.xxhash64(ROW), F.lit(BUCKETS)).cast("int").alias("bucket")
     wanted = np.zeros(BUCKETS, bool)
     wanted[chosen.select(bucket).distinct().toPandas()["bucket"]] = True
     shared = documents.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(shared.value).astype(bool)
+        wanted, passed = np.unpackbits(shared.value).astype(bool), set()
         for batch in batches:
             batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
+            rows = batch.column(0).to_pylist()
+            batch = batch.filter(pa.array([not (row in passed or passed.add(row)) for row in rows], pa.bool_()))
             texts = batch.column(1).to_pylist()
             for start, end in slices(texts):
                 sets = shingle_sets(texts[start:end])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), pa.array([_node(s) for s in sets], pa.int64()),
-                                                  _lists(sets)], names=["doc_id", "node", "shingles"])
+                                                  _lists(sets)], names=[ROW, "node", "shingles"])
 
-    sets = (documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL").select("doc_id", "text", bucket)
-            .mapInArrow(run, "doc_id long, node long, shingles array<long>"))
-    return sets.join(chosen.select("doc_id"), "doc_id", "left_semi").drop("doc_id")
+    sets = documents.select(ROW, "text", bucket).mapInArrow(run, f"{ROW} long, node long, shingles array<long>")
+    return sets.join(chosen, ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)
 
 
 def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, pivots: int = 1, growth: int = 4) -> DataFrame:
@@ -151,7 +155,7 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
     # Similar sets have similar sizes, so a set needs a comparison only if the next smaller or larger one is near in size.
     members = (placed.withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
                .where(f"100 * before >= {PERCENT} * n OR 100 * n >= {PERCENT} * after").select("region", "node", "n", F.col("node").alias("root")))
-    firsts = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    firsts = nodes.groupBy("node").agg(F.min(ROW).alias(ROW), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     roots = None
     while not (members := stored(members.withColumn("nth", F.row_number().over(order)), "members")).isEmpty():
         centre = members.where(F.col("nth") <= pivots).select("region", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "root")))
@@ -161,7 +165,7 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
         of = [firsts.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
         pairs = stored(_near_by_sketch(pairs.join(of[0], "a").join(of[1], "b").withColumn("n", F.col("n_a") + F.col("n_b"))), "pairs")
         named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = stored(_sets_of(documents, stored(firsts.join(named, "node", "left_semi").select("doc_id"), "chosen")), "sets")
+        sets = stored(_sets_of(documents, stored(firsts.join(named, "node", "left_semi").select(ROW), "chosen")), "sets")
         left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
         shared = F.size(F.array_intersect("of_a", "of_b"))
         found = (pairs.join(left, "a").join(right, "b")
@@ -177,6 +181,14 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
     return documents.sparkSession.createDataFrame([], "node long, root long") if roots is None else roots
 
 
+def _rooted(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes of all rows, and those with words with the root of their component."""
+    nodes, ranks = shingle_nodes(documents)
+    filled = nodes.where("n_shingles > 0")
+    roots = similar_links(documents, filled, ranks)
+    return nodes, filled.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def jaccard_components(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row.
 
@@ -185,22 +197,24 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     reach. Texts without words are linked with nothing. Rows with equal texts
     are linked; a null text is empty. Other columns are ignored.
     """
-    nodes, ranks = shingle_nodes(documents)
-    filled = nodes.where("n_shingles > 0")
-    roots = similar_links(documents, filled, ranks)
-    rooted = filled.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    nodes, rooted = _rooted(documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias(ROW)))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (rooted.join(smallest, "root").select("doc_id", "n_shingles", "component_id")
             .union(nodes.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
 def one_of_each_component(documents: DataFrame) -> DataFrame:
-    """The documents, all columns, without those similar to one with a smaller doc_id, directly or through others.
+    """The documents, all columns, with exactly one row of each component: one with the smallest doc_id.
 
-    Rows with equal doc_id stay or go together.
+    Rows are told apart by a number of their own, so doc_ids may repeat or be
+    null; null counts as the largest. Texts without words all stay.
     """
-    later = jaccard_components(documents).where("doc_id <> component_id").select(F.col("doc_id").alias("later_id")).distinct()
-    return documents.join(later, documents["doc_id"] == later["later_id"], "left_anti")
+    rows = stored(documents.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    _, rooted = _rooted(rows)
+    first = (rooted.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"), F.count("*").alias("rows"))
+             .where("rows > 1").select("root", F.col(f"first.{ROW}").alias("kept")))
+    later = rooted.join(first, "root").where(F.col(ROW) != F.col("kept")).select(ROW)
+    return rows.join(later, ROW, "left_anti").drop(ROW)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
