@@ -26,6 +26,8 @@ LONGEST_PIECE = 16
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Distinct words held before their piece counts are worked out.
 WORDS_HELD = 200_000
+# Likelihoods below this are added up as logarithms, since they or their parts may be too small for a float.
+TINY = 1e-280
 
 
 def read_pieces(folder: str | None = None, file: str = "piece_bpe_32k.model") -> list[str]:
@@ -108,9 +110,23 @@ class Pieces:
             for start, end, piece in edges:
                 found = np.flatnonzero(piece >= 0)
                 before[end, found] += before[start, found] * each[piece[found]]
-            result[which] = np.log(before[length])
+            tiny = np.flatnonzero((before[length] < TINY).any(axis=1))
+            result[which] = np.log(np.maximum(before[length], TINY))
+            if len(tiny):
+                result[which[tiny]] = self._summed_logs(length, [(start, end, piece[tiny]) for start, end, piece in edges], len(tiny), probabilities)
         return result
 
+    @staticmethod
+    def _summed_logs(length: int, edges: list, words: int, probabilities: np.ndarray) -> np.ndarray:
+        """The same forward pass in logarithms: slower, but no word is too unlikely for it."""
+        each = np.log(probabilities)
+        before = np.full((length + 1, words, each.shape[1]), -np.inf)
+        before[0] = 0
+        for start, end, piece in edges:
+            found = np.flatnonzero(piece >= 0)
+            before[end, found] = np.logaddexp(before[end, found], before[start, found] + each[piece[found]])
+        return before[length]
+
 
 def learn_pieces(labelled: DataFrame, pieces: list[str], smoothing: float = 0.1) -> tuple[list[str], np.ndarray]:
     """Languages in order, and each one's piece probabilities (a row per piece), from every row's text and lang.
@@ -165,13 +181,12 @@ def identify_languages(documents: DataFrame, langs: list[str], probabilities: np
 
         def predict(texts: list) -> dict:
             words, ids, starts = numbered_words([words_of(t) if langs else [] for t in texts])
-            sums = np.zeros((len(ids) + 1, max(1, len(langs))))
+            known = starts[1:] > starts[:-1]
+            total = np.zeros((len(texts), max(1, len(langs))))
             if words:
-                np.cumsum(finder.log_likelihoods(words, probabilities)[ids], axis=0, out=sums[1:])
-            total = sums[starts[1:]] - sums[starts[:-1]]
+                total[known] = np.add.reduceat(finder.log_likelihoods(words, probabilities)[ids], starts[:-1][known], axis=0)
             best = total.argmax(axis=1)
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-            known = starts[1:] > starts[:-1]
             return {"lang_pred": pa.array([langs[b] if k else "und" for b, k in zip(best, known)], pa.string()),
                     "score": np.where(known, score, 0.0)}
         return predict
