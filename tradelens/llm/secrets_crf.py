@@ -1,14 +1,17 @@
 """Secret scans: fixed patterns, then a linear-chain conditional random field for secrets they miss.
 
 The field tags words as secret begin, inside or outside. Only words of 8 or
-more characters with a digit can be secret, so a text is tagged in the runs of
-such words, each between two words that are outside; that is the same as
-tagging whole lines. The words that the patterns find teach it.
+more characters with a digit, or after a word like "password", can be secret,
+so a text is tagged in the runs of such words, each between two words that are
+outside; that is the same as tagging whole lines. The words that the patterns
+find teach it, also in disguises that no pattern matches, so that it learns
+more than the patterns know.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +34,12 @@ DIGIT = re.compile(r"[0-9]")
 BODY = re.compile(r"[A-Za-z0-9+/_.=~-]+")
 CHANGES = re.compile(r"(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
 CREDENTIAL = re.compile(r"(?i)pass|pwd|secret|token|key|auth|cred|bearer")
+# What follows a credential word, after a sign or a space.
+VALUE = re.compile(r"""(?i:pass|pwd|secret|token|key|auth|cred|bearer)\w*["']?[ \t]*(?:[:=]|[ \t](?:is[ \t])?)[ \t]*["']?(?=\S{8})""", re.ASCII)
+CASE_CHANGES = re.compile(r"(?<=[a-z])[A-Z]")
+PLAIN_WORD = re.compile(r"(?<!\S)[A-Za-z]?[a-z]{7,}(?!\S)")
+# Disguises of a found secret: the same pattern of signs in other letters.
+MIXED, LETTERS, LOWER = (str.maketrans("0123456789abcdef", to) for to in ("k7Gx2Qm9ZrT4wHv5", "kRgxTQmwZrbHvYnJ", "krgxtqmwzpbhvynj"))
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 
@@ -48,9 +57,10 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def candidate_runs(text: str) -> list[list[tuple[int, int]]]:
     """Runs of neighbouring words on a line that can be secret, as (start, end) of each."""
     runs: list[list[tuple[int, int]]] = []
-    if DIGIT.search(text):
+    values = [m.end() for m in VALUE.finditer(text)]
+    if values or DIGIT.search(text):
         for match in LONG_WORD.finditer(text):
-            if DIGIT.search(match[0]):
+            if DIGIT.search(match[0]) or values and bisect_left(values, match.start()) < bisect_left(values, match.end()):
                 between = text[runs[-1][-1][1]:match.start()] if runs and match.start() - runs[-1][-1][1] < 9 else "\n"
                 if between.isspace() and "\n" not in between:
                     runs[-1].append(match.span())
@@ -148,21 +158,65 @@ class SecretTagger:
         return tags[::-1]
 
 
+def may_be_secret(text: str, start: int, end: int) -> bool:
+    """Whether a word that no pattern covers looks so much like a secret that it must not teach the opposite."""
+    word = text[start:end]
+    if "@" in word or "://" in word:
+        return False
+    body = max(BODY.findall(word), key=len, default="")
+    assigned = text[max(0, start - 40):start].rstrip()[-1:] in ("=", ":") or "=" in word
+    return (len(body) >= 12 and len(CHANGES.findall(body)) + len(CASE_CHANGES.findall(body)) >= 3
+            or assigned and CREDENTIAL.search(text[max(0, start - 40):end].rpartition("\n")[2]) is not None)
+
+
+def disguises(text: str, start: int, end: int) -> Iterator[tuple[str, str, str]]:
+    """(before, word, after) of a found secret where the patterns would miss it: without keyword, in other letters, or both."""
+    before, word, after = text[max(0, start - 40):start].rpartition("\n")[2], text[start:end], text[end:end + 20]
+    bare = re.sub("[:=]", "", CREDENTIAL.sub("", before))
+    yield bare, word.translate(MIXED), after
+    yield before, word.translate(MIXED), after
+    yield f"{bare} Bearer ", word.translate(LETTERS).strip("\"'"), after
+    yield f"{bare} pwd: ", word.translate(LOWER), after
+
+
+def lessons(text: str, longest: int) -> Iterator[tuple[list[list[float]], list[int]]]:
+    """(features, tags) of runs that teach the field."""
+    spans, in_file = pattern_spans(text), file_features(text)
+    for words in candidate_runs(text):
+        features: list[list[float]] = []
+        tags: list[int] = []
+        for start, end in words[:longest]:
+            # A secret ends in the word that holds it; its keyword may stand in others.
+            covered = any(start < s[2] <= end for s in spans)
+            if covered or not may_be_secret(text, start, end):
+                features.append(word_features(text, start, end, in_file))
+                tags.append(BEGIN if covered else OUTSIDE)
+            elif tags:
+                yield features, tags
+                features, tags = [], []
+            if covered:
+                for before, word, after in disguises(text, start, end):
+                    yield [word_features(before + word + after, len(before), len(before + word), in_file)], [BEGIN]
+        if tags:
+            yield features, tags
+    if plain := PLAIN_WORD.search(text):
+        # Ordinary words follow credential words too.
+        before = "the password "
+        yield [word_features(before + plain[0] + text[plain.end():plain.end() + 20], len(before), len(before + plain[0]), in_file)], [OUTSIDE]
+
+
 def learn_secrets(documents: DataFrame, max_runs: int = 20_000, longest: int = 8) -> SecretTagger | None:
     """Fit the field on words that the fixed patterns do or do not cover, of at most ``max_runs`` runs picked by a hash.
 
-    For fitting only, runs are cut after ``longest`` words. None if no text has a candidate word.
+    Uncovered words that look like secrets are left out. For fitting only, runs
+    are cut after ``longest`` words. None if no text has a word to learn from.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: tuple[list, list] = [], []
             for text in filter(None, batch.column(0).to_pylist()):
-                spans, in_file = pattern_spans(text), file_features(text)
-                for words in candidate_runs(text):
-                    words = words[:longest]
-                    covering = [next((s for s in spans if s[0] < end and start < s[2]), None) for start, end in words]
-                    tags = [OUTSIDE if c is None else INSIDE if i and c == covering[i - 1] else BEGIN for i, c in enumerate(covering)]
-                    rows[0].append([v for w in words for v in word_features(text, *w, in_file)])
+                for features, tags in lessons(text, longest):
+                    rows[0].append([v for word in features for v in word])
                     rows[1].append(tags)
             yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.list_(pa.float64())), pa.array(rows[1], pa.list_(pa.int32()))],
                                              names=["features", "tags"])
