@@ -37,7 +37,7 @@ def assign_shards(documents: DataFrame, shards: int = 24, slices: int = 64) -> D
 
     ``size`` is the text's UTF-8 bytes plus 8 (a null text has none). Equal
     texts form a group and share a shard, unless the group exceeds a shard's
-    share, when it is split into as few parts as fit. Small groups are first
+    share, when it is split into one part for every shard. Small groups are first
     gathered into a fixed number of bins, so the driver packs at most a few
     thousand items however many documents there are. ``slot`` numbers a
     shard's rows from 0 without gaps. Input columns with the added names are
@@ -58,7 +58,7 @@ def assign_shards(documents: DataFrame, shards: int = 24, slices: int = 64) -> D
     share = F.greatest(*(F.col(m) * float(shards) / F.lit(float(t or 1)) for m, t in zip(MEASURES, total)))
     # At most shards / OWN_PART groups a measure can be this large.
     large = checkpointed(groups.withColumn("share", share).where(F.col("share") >= OWN_PART)
-                         .select(F.col("group").alias("large"), F.ceil("share").cast("int").alias("parts")))
+                         .select(F.col("group").alias("large"), F.when(F.col("share") > 1, shards).otherwise(1).alias("parts")))
 
     def items(frame: DataFrame, id_hash: str) -> DataFrame:
         """Adds the item of each row: a part of a large group, or a bin."""
