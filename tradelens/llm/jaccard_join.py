@@ -103,15 +103,23 @@ def rarest_first(shingles: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 
 def _prefixes(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """(node, n, shingles) of every row: the set's size and as many of its rarest shingles as decide its regions."""
+    """(node, n, shingles): each set's size and as many of its rarest shingles as decide its regions.
+
+    A task gives each set once, so copies of one text do not crowd its regions.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)  # one number per class
 
-    def prefixes(texts: list) -> dict:
-        sets = shingle_sets(texts)
-        first = [rarest_first(s, shared.value)[:len(s) - -(-PERCENT * len(s) // 100) + 1 if len(s) else 0] for s in sets]
-        return {"node": np.array([_node(s) for s in sets], np.int64), "n": np.array([len(s) for s in sets], np.int64), "shingles": _lists(first)}
+    def make():
+        passed: set[int] = set()
+
+        def prefixes(texts: list) -> dict:
+            sets = {node: s for s in shingle_sets(texts) if (node := _node(s)) not in passed}
+            passed.update(sets)
+            first = [rarest_first(s, shared.value)[:len(s) - -(-PERCENT * len(s) // 100) + 1 if len(s) else 0] for s in sets.values()]
+            return {"node": np.array(list(sets), np.int64), "n": np.array([len(s) for s in sets.values()], np.int64), "shingles": _lists(first)}
+        return prefixes
 
-    return map_texts(documents, lambda: prefixes, "node long, n long, shingles array<long>", ())
+    return map_texts(documents, make, "node long, n long, shingles array<long>", ())
 
 
 def _lists(sets: list[np.ndarray]) -> pa.ListArray:
