@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.texts import read_documents
+from tradelens.llm.texts import read_documents, stored
 
+# A source with more than one in so many rows is joined in parts.
+PARTS = 1000
 
-def source_sizes(documents: DataFrame, max_sources: int = 10_000) -> dict[str | None, float]:
-    """Characters of text per source. Raises if there are more than ``max_sources`` sources."""
-    rows = (documents.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("size"))
-            .limit(max_sources + 1).collect())
-    if len(rows) > max_sources:
-        raise ValueError(f"more than {max_sources} sources; mix by a coarser column")
-    return {r["source"]: float(r["size"]) for r in rows}
 
+def source_sizes(documents: DataFrame) -> DataFrame:
+    """source, size (characters of text) and rows of each source."""
+    return stored(documents.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0)).cast("long")).alias("size"),
+                                                  F.count("*").alias("rows")), "sources")
 
-def tempered_weights(sizes: dict[str | None, float], power: float = 0.5) -> dict[str | None, float]:
-    """Target weights in proportion to each source's size to a power: 1 keeps the mix, 0 makes it even."""
-    return {s: n ** power for s, n in sizes.items() if n > 0}
+
+def tempered_weights(sizes: DataFrame, power: float = 0.5) -> DataFrame:
+    """source and target weight, in proportion to its size to a power: 1 keeps the mix, 0 makes it even."""
+    return sizes.where("size > 0").select("source", F.pow("size", F.lit(power)).alias("weight"))
 
 
 def poisson_steps(mean: float) -> list[float]:
@@ -32,8 +34,26 @@ def poisson_steps(mean: float) -> list[float]:
     return np.minimum(np.cumsum(np.exp(log_p)), 1.0).tolist()
 
 
-def mix_sources(documents: DataFrame, weights: dict[str | None, float],
-                sizes: dict[str | None, float] | None = None, seed: int = 17) -> DataFrame:
+def _rates(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """mix_source, its Poisson steps and the number of parts that its rows are joined in."""
+    wanted = (sizes.join(weights.withColumnRenamed("source", "mix_source"), F.col("source").eqNullSafe(F.col("mix_source")))
+              .where("weight > 0 AND size > 0"))
+    total, rows = sizes.agg(F.sum("size"), F.sum("rows")).first()
+    weight = wanted.agg(F.sum("weight")).first()[0]
+    mean = F.lit(float(total or 0)) * F.col("weight") / F.lit(float(weight or 1)) / F.col("size")
+    parts = 1 + F.floor(F.col("rows") * F.lit(float(PARTS)) / F.lit(float(rows or 1)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = pa.array([poisson_steps(m) for m in batch.column(2).to_pylist()], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), steps], names=["mix_source", "parts", "steps"])
+
+    return stored(wanted.select("mix_source", parts.cast("int").alias("parts"), mean.alias("mean"))
+                  .mapInArrow(run, "mix_source string, parts int, steps array<double>"), "rates")
+
+
+def mix_sources(documents: DataFrame, weights: DataFrame | dict[str | None, float],
+                sizes: DataFrame | None = None, seed: int = 17) -> DataFrame:
     """Documents repeated so that each source's share of the characters meets its weight, in random order.
 
     A source's mean repetition rate is its target share of all characters over
@@ -45,18 +65,20 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float],
     Adds ``copy`` (from 1); an input column of that name is replaced. Sources
     without a weight, or with weight 0, are left out; a null source may have a
     weight under None. Equal rows draw equal counts. Empty tables stay empty.
+    There may be any number of sources; large ones are joined in several parts.
     """
-    spark = documents.sparkSession
-    sizes = source_sizes(documents) if sizes is None else sizes
-    wanted = {s: w for s, w in weights.items() if w > 0 and sizes.get(s, 0) > 0}
-    total, weight = sum(sizes.values()), sum(wanted.values())
-    steps = [(s, poisson_steps(total * w / weight / sizes[s])) for s, w in wanted.items()]
-    # One row for each source that the caller gave a weight.
-    rates = F.broadcast(spark.createDataFrame(steps, "mix_source string, steps array<double>"))
+    if isinstance(weights, dict):
+        weights = documents.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+    rates = _rates(source_sizes(documents) if sizes is None else sizes, weights)
+    # At most PARTS sources are this large.
+    large = F.broadcast(rates.where("parts > 1").select(F.col("mix_source").alias("large"), F.col("parts").alias("of_parts")))
+    rates = rates.select("mix_source", "steps", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("mix_part"))
     columns = [documents[c] for c in documents.columns if c.lower() != "copy"]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) * F.lit(2.0 ** -53)
     drawn = documents.select(F.struct(*columns).alias("row"), F.col("source").alias("of"), draw.alias("u"))
-    counted = (drawn.join(rates, F.col("of").eqNullSafe(F.col("mix_source")))
+    part = F.pmod(F.xxhash64("u"), F.coalesce("of_parts", F.lit(1))).cast("int")
+    counted = (drawn.join(large, F.col("of").eqNullSafe(F.col("large")), "left").withColumn("part", part)
+               .join(rates, F.col("of").eqNullSafe(F.col("mix_source")) & (F.col("part") == F.col("mix_part")))
                .withColumn("copies", F.size(F.filter("steps", lambda step: step <= F.col("u"))))
                .where("copies > 0"))
     place = F.xxhash64(F.lit(seed + 1), "row.doc_id", "row.text", "copy")
