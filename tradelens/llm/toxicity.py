@@ -14,7 +14,7 @@ import re
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.texts import checkpointed, filter_texts, map_texts, numbered_words, read_documents
@@ -71,11 +71,13 @@ def subsequences(words: list[str]):
             yield owner[starts], ends | codes[starts + a] << 2 * LETTER_BITS | codes[starts + b] << LETTER_BITS, DECAY ** (last + 1)
 
 
-def word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
-    """The sum of each word's subsequence weights."""
+def word_scores(words: list[str], weights: np.ndarray, block: int = 20_000) -> np.ndarray:
+    """The sum of each word's subsequence weights; so many words at once bound the memory."""
     scores = np.zeros(len(words))
-    for owner, codes, weight in subsequences(words):
-        scores += np.bincount(owner, weights[codes], len(words)) * weight
+    for first in range(0, len(words), block):
+        own = scores[first:first + block]
+        for owner, codes, weight in subsequences(words[first:first + block]):
+            own += np.bincount(owner, weights[codes], len(own)) * weight
     return scores
 
 
@@ -87,12 +89,12 @@ def kernel_weights(toxic: list[str], clean: list[str], landmarks: int = 256, pen
     used = np.unique(np.concatenate([codes for _, codes, _ in found]))
     place = np.full(CODES, -1)
     place[used] = np.arange(len(used))
-    spectra = np.zeros((len(marks), len(used)))
+    spectra = np.zeros((len(marks), len(used)), np.float32)
     for owner, codes, weight in found:
         np.add.at(spectra, (owner, place[codes]), weight)
     kernel = np.zeros((len(words), len(marks)))
-    for first in range(0, len(words), 1000):
-        for owner, codes, weight in subsequences(words[first:first + 1000]):
+    for first in range(0, len(words), 500):
+        for owner, codes, weight in subsequences(words[first:first + 500]):
             shared = place[codes] >= 0
             np.add.at(kernel, first + owner[shared], spectra[:, place[codes[shared]]].T * weight)
     values, vectors = np.linalg.eigh(kernel[marks])
@@ -138,12 +140,18 @@ def _logistic(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(fit[0]), float(fit[1])
 
 
+def _log_ratio(count: str, share: float) -> Column:
+    """A count of the word's texts times the log of how often it exceeds the expected share; 0 for no text."""
+    return F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / ((F.col("t") + F.col("c")) * share))).otherwise(0.0)
+
+
 def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 20_000,
-                   max_words: int = 200_000) -> tuple[np.ndarray, float, float]:
+                   max_words: int = 200_000, max_insults: int = 500) -> tuple[np.ndarray, float, float]:
     """Fit on texts and their labels (doc_id, toxic): subsequence weights, and slope and offset of the probability.
 
-    At most ``max_texts`` labels are used, picked by a hash. Words that are in
-    more toxic texts than chance explains teach insults. Against them stand
+    At most ``max_texts`` labels are used, picked by a hash; repeated texts count
+    once. Words of four letters or more that are in more toxic texts than chance
+    explains teach insults, at most ``max_insults`` of them, the surest first. Against them stand
     words of the clean texts, up to ``max_words`` picked by a hash: a part of
     them, then also those that a first fit finds most like an insult. Without
     such words every text gets the same score, the share of toxic rows.
@@ -151,20 +159,19 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 20_
     sample = checkpointed(labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
                           .orderBy(F.xxhash64("doc_id")).limit(max_texts))
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # at most max_texts ids
+    different = texts.dropDuplicates(["text", "toxic"])
     word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}@]+"))).alias("word")
-    n_clean, n_toxic = sample.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    n_clean, n_toxic = different.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
     if not n_clean or not n_toxic:
         return np.zeros(CODES), 0.0, 5.0 if n_toxic else -5.0
-    words = (texts.select("toxic", word).where("length(word) >= 4").groupBy("word")
+    words = (different.select("toxic", word).where("length(word) >= 4").groupBy("word")
              .agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c")))
-    share = (F.col("t") + F.col("c")) / float(n_clean + n_toxic)
-    spread = F.sqrt(share * (1 - share + 1e-9) * (1 / n_toxic + 1 / n_clean))
-    excess = (F.col("t") / float(n_toxic) - F.col("c") / float(n_clean)) / spread
-    scored = checkpointed(words.withColumn("excess", excess))
-    chance = math.sqrt(2 * math.log(scored.count() + 2)) + 0.5  # about the largest excess of so many harmless words
+    # Log likelihood ratio of the word's own toxic share against that of all texts.
+    scored = checkpointed(words.withColumn("excess", _log_ratio("t", n_toxic / (n_clean + n_toxic)) + _log_ratio("c", n_clean / (n_clean + n_toxic))))
+    chance = math.log(scored.count() + 1) + 1  # of so many harmless words, hardly one gets there
     toxic = [r["word"] for r in scored.where((F.col("t") >= 2) & (F.col("excess") >= chance) & (F.col("t") > 4 * F.col("c")))
-             .orderBy(F.desc("excess"), "word").limit(500).collect()]
-    clean = [r["word"] for r in scored.where("c > 0").orderBy(F.xxhash64("word")).limit(max_words).collect()]
+             .orderBy(F.desc("excess"), "word").select("word").limit(max_insults).collect()]
+    clean = [r["word"] for r in scored.where("c > 0").orderBy(F.xxhash64("word")).select("word").limit(max_words).collect()]
     if not toxic or not clean:
         return np.zeros(CODES), 0.0, float(np.log(n_toxic / n_clean))
     some = clean[:max_words // 20]
