@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.texts import stored
+from tradelens.llm.texts import RoundTables
 
 # A task links so many nodes in memory before it passes on what it knows.
 NODES = 1_000_000
@@ -42,15 +42,18 @@ def _digest(edges: DataFrame) -> tuple:
     return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tables: RoundTables) -> DataFrame:
     """(node, root) for every node of the links (a, b), root being the smallest node it is connected with.
 
+    The result reads the last table named "links"; the next call with the same
+    ``tables`` replaces it.
+
     Each task first reduces its own links to stars. Then two steps alternate until nothing changes: link each node's larger
     neighbours, then its smaller ones, to the smallest node it knows. Every
     step aggregates before it joins, so a node with many links is no one task's
     burden.
     """
-    edges = stored(links.select("a", "b").hint("rebalance").mapInArrow(_stars, "a long, b long"), "links")
+    edges = tables.stored(links.select("a", "b").hint("rebalance").mapInArrow(_stars, "a long, b long"), "links")
     before = _digest(edges)
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -58,7 +61,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         joined = large.join(smallest, "a")
-        edges = stored(joined.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
+        edges = tables.stored(joined.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
                                            .alias("e")).select("e.*").where("a <> b").distinct(), "links")
         after = _digest(edges)
         if after == before:

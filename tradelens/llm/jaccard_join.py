@@ -7,11 +7,15 @@ quarter of its shingles, so each text is also copied into the regions of the
 next ones, as many as that distance can remove. Similar texts then share a
 region. Inside a region the pivots are texts: all others are compared with
 them, what they link is one component and needs no further comparison, and the
-rest goes on to the next pivots until nothing is left to compare.
+rest goes on to the next pivots until nothing is left to compare. First, each
+text meets only the pivot of its most crowded region. Pivots are the texts that
+share their regions with the most others, such as the original of many edited
+copies, so one comparison each links most of a large group.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +26,13 @@ from xxhash import xxh3_64_intdigest
 
 from tradelens.llm.components import connected_components
 from tradelens.llm.shingles import shingle_sets
-from tradelens.llm.texts import map_texts, read_documents, slices, stored
+from tradelens.llm.texts import RoundTables, map_texts, read_documents, slices, stored
 
 PERCENT = 75
-# Shingles are counted in so many classes of hashes, to put frequent ones last.
-CLASSES = 1 << 16
-LOW_BITS = np.uint64(48)
+# Shingles are counted in so many classes of hashes, to put frequent ones last. Classes are summed in blocks.
+CLASS_BITS = 22
+BLOCK_BITS = 16
+CLASS_SHIFT = np.uint64(64 - CLASS_BITS)
 BUCKETS = 1 << 22
 # Names a row for looking up its text; unlike doc_id never null.
 ROW = "_row"
@@ -66,40 +71,56 @@ def _near_by_sketch(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "n", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long")
 
 
+def _summed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up packed counts of the same block, and gives each class its frequency's rank: 8 steps for each doubling."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            own = sums.setdefault(block, np.zeros(1 << BLOCK_BITS, np.int64))
+            own += np.frombuffer(zlib.decompress(counts), np.uint8)
+    ranks = [zlib.compress(np.minimum(8 * np.log2(x + 1), 255).astype(np.uint8).tobytes(), 1) for x in sums.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(ranks, pa.binary())], names=["block", "counts"])
+
+
 def shingle_nodes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Each row's doc_id, ROW, n_shingles, node (equal sets share one) and sketch, and the rank of each class of shingles by frequency."""
+    """Each row's doc_id, ROW, n_shingles, node (equal sets share one) and sketch, and the rank of each class of shingles by frequency.
+
+    A task counts a class up to 255 times; classes beyond that are frequent anyway.
+    """
+    names = ["doc_id", ROW, "n_shingles", "node", "sketch", "block", "counts"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CLASSES, np.int64)
-        names = ["doc_id", ROW, "n_shingles", "node", "sketch", "class"]
+        counts = np.zeros(1 << CLASS_BITS, np.uint32)
         for batch in batches:
             sizes, nodes, sketches, texts = [], [], [], batch.column(2).to_pylist()
             for start, end in slices(texts):
                 sets = shingle_sets(texts[start:end])
-                counts += np.bincount((np.concatenate(sets) >> LOW_BITS).astype(np.int64), minlength=CLASSES)
+                classes, times = np.unique(np.concatenate(sets) >> CLASS_SHIFT, return_counts=True)
+                counts[classes.astype(np.int64)] += times.astype(np.uint32)
                 sizes += map(len, sets)
                 nodes += map(_node, sets)
                 sketches += map(_sketch, sets)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                                              pa.array(sketches, pa.binary()), pa.nulls(len(sizes), pa.int32())], names=names)
-        seen = np.flatnonzero(counts)
+                                              pa.array(sketches, pa.binary()), pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names=names)
+        blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, 1 << BLOCK_BITS)
+        seen = np.flatnonzero(blocks.any(axis=1))
         none = pa.nulls(len(seen), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, pa.array(counts[seen]), none, pa.nulls(len(seen), pa.binary()),
-                                          pa.array(seen.astype(np.int32))], names=names)
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.nulls(len(seen), pa.binary()), pa.array(seen.astype(np.int32)),
+                                          pa.array([zlib.compress(blocks[i].tobytes(), 1) for i in seen], pa.binary())], names=names)
 
     rows = stored(documents.select(F.col("doc_id").cast("long"), ROW, "text")
-                  .mapInArrow(run, f"doc_id long, {ROW} long, n_shingles long, node long, sketch binary, class int"), "nodes")
-    counted = rows.where("class IS NOT NULL").groupBy("class").agg(F.sum("n_shingles").alias("n")).toPandas()
-    counts = np.zeros(CLASSES, np.int64)
-    counts[counted["class"]] = counted["n"]
-    ranks = np.empty(CLASSES, np.uint64)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(CLASSES, dtype=np.uint64)
-    return rows.where("class IS NULL").drop("class"), ranks
+                  .mapInArrow(run, f"doc_id long, {ROW} long, n_shingles long, node long, sketch binary, block int, counts binary"), "nodes")
+    ranks = np.zeros((1 << CLASS_BITS - BLOCK_BITS, 1 << BLOCK_BITS), np.uint8)
+    # One row for each block, whatever the number of texts.
+    for block, packed in (rows.where("block IS NOT NULL").select("block", "counts").repartition("block")
+                          .mapInArrow(_summed_blocks, "block int, counts binary").collect()):
+        ranks[block] = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return rows.where("block IS NULL").drop("block", "counts"), ranks.ravel()
 
 
 def rarest_first(shingles: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The shingles renamed one to one, so that their order is by frequency."""
-    low = shingles & np.uint64(2 ** 48 - 1)
-    return np.sort(ranks[(shingles >> LOW_BITS).astype(np.int64)] << LOW_BITS | low)
+    """The shingles renamed by the same rule everywhere, so that their order is by frequency; the rank takes the place of 8 bits."""
+    return np.sort(ranks[(shingles >> CLASS_SHIFT).astype(np.int64)].astype(np.uint64) << np.uint64(56) | shingles & np.uint64(2 ** 56 - 1))
 
 
 def _prefixes(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
@@ -107,7 +128,7 @@ def _prefixes(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
 
     A task gives each set once, so copies of one text do not crowd its regions.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)  # one number per class
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)  # one byte per class
 
     def make():
         passed: set[int] = set()
@@ -133,13 +154,16 @@ def _sets_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     A bitmap of fixed size passes over most of the others before anything is
     shuffled; the join then settles it.
     """
-    bucket = F.pmod(F.xxhash64(ROW), F.lit(BUCKETS)).cast("int").alias("bucket")
-    wanted = np.zeros(BUCKETS, bool)
-    wanted[chosen.select(bucket).distinct().toPandas()["bucket"]] = True
-    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    bucket = F.pmod(F.xxhash64(ROW), F.lit(BUCKETS))
+    wanted = np.zeros((BUCKETS >> 15, 1 << 12), np.uint8)
+    # Built-in bitmaps hold 32,768 numbers each and count from 1.
+    for part, bits in (chosen.groupBy(F.bitmap_bucket_number(bucket + 1).alias("part"))
+                       .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bucket + 1))).collect()):
+        wanted[part - 1] = np.frombuffer(bits, np.uint8)
+    shared = documents.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, passed = np.unpackbits(shared.value).astype(bool), set()
+        wanted, passed = np.unpackbits(shared.value, bitorder="little").astype(bool), set()
         for batch in batches:
             batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
             rows = batch.column(0).to_pylist()
@@ -150,13 +174,15 @@ def _sets_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), pa.array([_node(s) for s in sets], pa.int64()),
                                                   _lists(sets)], names=[ROW, "node", "shingles"])
 
-    sets = documents.select(ROW, "text", bucket).mapInArrow(run, f"{ROW} long, node long, shingles array<long>")
+    sets = documents.select(ROW, "text", bucket.alias("bucket")).mapInArrow(run, f"{ROW} long, node long, shingles array<long>")
     return sets.join(chosen, ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)
 
 
 def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, pivots: int = 1, growth: int = 4) -> DataFrame:
     """(node, root) of all texts with a link between different sets of shingles."""
-    order = Window.partitionBy("region").orderBy("node")
+    spark = documents.sparkSession
+    tables = RoundTables(spark)
+    order = Window.partitionBy("region").orderBy(F.desc("crowd"), "node")
     by_size = Window.partitionBy("region").orderBy("n", "node")
     placed = (_prefixes(documents, ranks).select("node", "n", F.explode("shingles").alias("region"))
               .withColumn("same", F.lag("node").over(by_size)).where("same IS NULL OR same <> node"))
@@ -164,29 +190,42 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
     members = (placed.withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
                .where(f"100 * before >= {PERCENT} * n OR 100 * n >= {PERCENT} * after").select("region", "node", "n", F.col("node").alias("root")))
     firsts = nodes.groupBy("node").agg(F.min(ROW).alias(ROW), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    roots = None
-    while not (members := stored(members.withColumn("nth", F.row_number().over(order)), "members")).isEmpty():
-        centre = members.where(F.col("nth") <= pivots).select("region", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "root")))
-        pairs = (members.join(centre, "region").where("root <> root_b")
-                 .where(100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b"))
-                 .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct())
+
+    def linked(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
+        """The roots after comparing the pairs (a, b)."""
         of = [firsts.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
-        pairs = stored(_near_by_sketch(pairs.join(of[0], "a").join(of[1], "b").withColumn("n", F.col("n_a") + F.col("n_b"))), "pairs")
+        pairs = tables.stored(_near_by_sketch(pairs.join(of[0], "a").join(of[1], "b").withColumn("n", F.col("n_a") + F.col("n_b"))), "pairs")
         named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        sets = stored(_sets_of(documents, stored(firsts.join(named, "node", "left_semi").select(ROW), "chosen")), "sets")
+        chosen = tables.stored(firsts.join(named, "node", "left_semi").select(ROW), "chosen")
+        sets = tables.stored(_sets_of(documents, chosen), "sets")
         left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
         shared = F.size(F.array_intersect("of_a", "of_b"))
         found = (pairs.join(left, "a").join(right, "b")
                  .where(100 * shared >= PERCENT * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
-        links = found if roots is None else roots.toDF("a", "b").union(found)
-        roots = connected_components(links)
-        left = (members.where(F.col("nth") > pivots).select("region", "node", "n").join(roots, "node", "left")
-                .select("region", "node", "n", F.coalesce("root", "node").alias("root")))
-        # Where all are in one component, nothing is left to compare.
+        return connected_components(found if roots is None else roots.toDF("a", "b").union(found), tables)
+
+    def unsettled(left: DataFrame, roots: DataFrame) -> DataFrame:
+        """The members with their new roots. Where all are in one component, nothing is left to compare."""
+        left = (left.select("region", "node", "n", "crowd").join(roots, "node", "left")
+                .select("region", "node", "n", "crowd", F.coalesce("root", "node").alias("root")))
         mixed = left.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        members = left.join(mixed.select("region"), "region", "left_semi")
+        return left.join(mixed.select("region"), "region", "left_semi")
+
+    near = 100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b")
+    pair = [F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")]
+    members = tables.stored(members.withColumn("size", F.count("*").over(Window.partitionBy("region"))), "members")
+    members = tables.stored(members.join(members.groupBy("node").agg(F.sum("size").alias("crowd")), "node"), "members")
+    centres = members.groupBy("region").agg(F.max(F.struct("crowd", "node", "n")).alias("pivot"))
+    crowded = members.groupBy("node", "n").agg(F.max(F.struct("size", "region")).alias("most")).select("node", "n", F.col("most.region").alias("region"))
+    crowded = crowded.join(centres, "region").select("node", "n", F.col("pivot.node").alias("node_b"), F.col("pivot.n").alias("n_b"))
+    roots = linked(crowded.where("node <> node_b").where(near).select(*pair).distinct(), None)
+    members = unsettled(members, roots)
+    while not (members := tables.stored(members.withColumn("nth", F.row_number().over(order)), "members")).isEmpty():
+        centre = members.where(F.col("nth") <= pivots).select("region", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "root")))
+        roots = linked(members.join(centre, "region").where("root <> root_b").where(near).select(*pair).distinct(), roots)
+        members = unsettled(members.where(F.col("nth") > pivots), roots)
         pivots *= growth
-    return documents.sparkSession.createDataFrame([], "node long, root long") if roots is None else roots
+    return roots
 
 
 def _rooted(documents: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -106,6 +106,27 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class RoundTables:
+    """Stored tables of a computation in rounds: a new table takes the place of the last one of its name.
+
+    Nothing may read the last one any more once the new one is written.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def stored(self, frame: DataFrame, label: str) -> DataFrame:
+        path = new_scratch_path(self.spark, label)
+        frame.write.parquet(path)
+        last = self.paths.get(label)
+        self.paths[label] = path
+        if last:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(last)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+
 def read_documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """A stored table of texts."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
