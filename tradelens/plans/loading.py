@@ -107,7 +107,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, base_path: str | None
 LOG_COLUMNS = ("file_name", "load_run", "loaded_at")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table, or None if the path is missing or empty. Any other fault is raised."""
     try:
         return spark.read.parquet(path)
@@ -119,7 +119,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def loaded_files(spark: SparkSession, log_path: str) -> DataFrame:
     """Files recorded in the load log, each with the first run that committed it."""
-    log = _read_or_none(spark, log_path)
+    log = read_or_none(spark, log_path)
     if log is None:
         return spark.createDataFrame([], "file_name string, load_run string, loaded_at timestamp")
     return log.groupBy("file_name").agg(F.min(F.struct("loaded_at", "load_run")).alias("first")).select(
@@ -165,7 +165,7 @@ def _log_run(files: DataFrame, run_id: str, log_path: str) -> None:
 
 def read_incremental_table(spark: SparkSession, table_path: str, log_path: str) -> DataFrame:
     """Rows of committed runs only: each loaded file once, also if runs stopped half-way or overlapped."""
-    table = _read_or_none(spark, table_path)
+    table = read_or_none(spark, table_path)
     if table is None:
         return typed_lines(spark.createDataFrame([], LINES_SCHEMA))
     return _with_int_year(table.join(loaded_files(spark, log_path), ["file_name", "load_run"], "left_semi"))

@@ -112,23 +112,35 @@ def read_transactions(spark: SparkSession, paths: str | Sequence[str], *, strict
     return project_fields(lines, layout, sep=sep, strict=strict)
 
 
-def quarantine_reason(value_col: str = "value", sep: str = FIELD_SEPARATOR) -> Column:
-    """Why a trade line cannot be fully parsed, or null when it can.
-
-    The first that applies of: ``blank``, ``short`` (fewer than ten fields),
-    ``extra_fields`` (more than ten), ``bad_year``, ``bad_trade_usd`` and
-    ``bad_number`` (a non-empty weight or quantity that is not a number).
-    """
-    line = strip_final_cr(value_col)
-    parts = split_line(line, sep)
-
+def _first_fault(parts: Column) -> Column:
+    """The first reason why a split trade line cannot be fully parsed, or null."""
     def bad_optional(pos: int) -> Column:
         text = field_at(parts, pos)
         return (text != "") & ~text.rlike(MONEY_PATTERN)
 
-    return (F.when(line == "", F.lit("blank"))
+    return (F.when((F.size(parts) == 1) & (field_at(parts, 0) == ""), F.lit("blank"))
             .when(F.size(parts) < TRADE_FIELD_COUNT, F.lit("short"))
             .when(F.size(parts) > TRADE_FIELD_COUNT, F.lit("extra_fields"))
             .when(~field_at(parts, 1).rlike(INT_PATTERN), F.lit("bad_year"))
             .when(~field_at(parts, 5).rlike(MONEY_PATTERN), F.lit("bad_trade_usd"))
             .when(bad_optional(6) | bad_optional(8), F.lit("bad_number")))
+
+
+def quarantine_reason(value_col: str = "value", sep: str = FIELD_SEPARATOR) -> Column:
+    """Why a trade line cannot be fully parsed, or null when it can.
+
+    The first that applies of: ``blank``, ``short`` (fewer than ten fields),
+    ``extra_fields`` (more than ten), ``bad_year``, ``bad_trade_usd`` and
+    ``bad_number`` (a non-empty weight or quantity that is not a number).
+    """
+    return _first_fault(split_line(strip_final_cr(value_col), sep))
+
+
+def classify_lines(lines: DataFrame, keep: Sequence[str] = (), sep: str = FIELD_SEPARATOR) -> DataFrame:
+    """Non-header lines with ``keep``, the typed trade fields, ``value`` and its ``reason`` for quarantine, null if good.
+
+    Each line is split once for all of them.
+    """
+    split = _with_parts(drop_header(lines), "value", sep)
+    typed = [parse_field(field_at(F.col(_PARTS), f.position), f.kind).alias(f.name) for f in TRADE_LAYOUT]
+    return split.select(*keep, *typed, "value", _first_fault(F.col(_PARTS)).alias("reason"))
