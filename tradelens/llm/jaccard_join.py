@@ -8,8 +8,8 @@ next ones, as many as that distance can remove. Similar texts then share a
 region. Inside a region the pivots are texts: all others are compared with
 them, what they link is one component and needs no further comparison, and the
 rest goes on to the next pivots until nothing is left to compare. First, each
-text meets only the pivot of its most crowded region. Pivots are the texts that
-share their regions with the most others, such as the original of many edited
+text meets only the pivot of its most crowded region. Pivots are the texts that,
+for their size, share their regions with the most others, such as the original of many edited
 copies, so one comparison each links most of a large group.
 """
 
@@ -63,10 +63,12 @@ def _near_by_sketch(pairs: DataFrame) -> DataFrame:
     themselves do, and that is limited for similar sets.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, *sketches = (batch.column(i).to_pylist() for i in (2, 3, 4))
-            near = [(100 + PERCENT) * _least_difference(a, b) <= (100 - PERCENT) * size for size, a, b in zip(n, *sketches)]
-            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+        for whole in batches:
+            for first in range(0, whole.num_rows, 1000):  # sketches of long texts take kilobytes
+                batch = whole.slice(first, 1000)
+                n, *sketches = (batch.column(i).to_pylist() for i in (2, 3, 4))
+                near = [(100 + PERCENT) * _least_difference(a, b) <= (100 - PERCENT) * size for size, a, b in zip(n, *sketches)]
+                yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
     return pairs.select("a", "b", "n", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long")
 
@@ -214,7 +216,7 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
     near = 100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b")
     pair = [F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")]
     members = tables.stored(members.withColumn("size", F.count("*").over(Window.partitionBy("region"))), "members")
-    members = tables.stored(members.join(members.groupBy("node").agg(F.sum("size").alias("crowd")), "node"), "members")
+    members = tables.stored(members.join(members.groupBy("node").agg((F.sum("size") / F.max("n")).alias("crowd")), "node"), "members")
     centres = members.groupBy("region").agg(F.max(F.struct("crowd", "node", "n")).alias("pivot"))
     crowded = members.groupBy("node", "n").agg(F.max(F.struct("size", "region")).alias("most")).select("node", "n", F.col("most.region").alias("region"))
     crowded = crowded.join(centres, "region").select("node", "n", F.col("pivot.node").alias("node_b"), F.col("pivot.n").alias("n_b"))

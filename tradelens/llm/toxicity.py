@@ -91,12 +91,13 @@ def kernel_weights(toxic: list[str], clean: list[str], landmarks: int = 256, pen
     place[used] = np.arange(len(used))
     spectra = np.zeros((len(marks), len(used)), np.float32)
     for owner, codes, weight in found:
-        np.add.at(spectra, (owner, place[codes]), weight)
-    kernel = np.zeros((len(words), len(marks)))
+        np.add.at(spectra, (owner, place[codes]), np.float32(weight))
+    kernel = np.zeros((len(words), len(marks)), np.float32)
     for first in range(0, len(words), 500):
         for owner, codes, weight in subsequences(words[first:first + 500]):
             shared = place[codes] >= 0
-            np.add.at(kernel, first + owner[shared], spectra[:, place[codes[shared]]].T * weight)
+            np.add.at(kernel, first + owner[shared], spectra[:, place[codes[shared]]].T * np.float32(weight))
+    kernel = kernel.astype(np.float64)
     values, vectors = np.linalg.eigh(kernel[marks])
     good = values > 1e-6 * values.max(initial=1e-6)
     whiten = vectors[:, good] / np.sqrt(values[good])
