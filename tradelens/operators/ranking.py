@@ -57,3 +57,21 @@ def order_by_key_text(df: DataFrame, keys: Sequence[str], position_col: str | No
         return df.orderBy(*text_keys)
     w = Window.orderBy(*text_keys)
     return df.withColumn(position_col, F.row_number().over(w).cast("int"))
+
+
+def number_in_order(df: DataFrame, order: Sequence[Column | str], path: str, position_col: str = "position") -> DataFrame:
+    """Number all rows from 1 in sort order, though no task sees them all.
+
+    Rows are dealt into ranges, sorted there and written to ``path``; a row's
+    position is its place in its range plus the sizes of the ranges before.
+    ``order`` must tell all rows apart, else equal ones get positions in any order.
+    """
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumns({"__range": F.spark_partition_id(), "__place": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))})
+     .write.parquet(path))
+    placed = df.sparkSession.read.parquet(path)
+    # One row for each range.
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
+               .select("__range", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__before")))
+    return placed.join(offsets, "__range").select((F.col("__before") + F.col("__place") + 1).alias(position_col), *df.columns)
