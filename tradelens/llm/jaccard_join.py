@@ -186,11 +186,11 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
     tables = RoundTables(spark)
     order = Window.partitionBy("region").orderBy(F.desc("crowd"), "node")
     by_size = Window.partitionBy("region").orderBy("n", "node")
-    placed = (_prefixes(documents, ranks).select("node", "n", F.explode("shingles").alias("region"))
+    placed = (_prefixes(documents, ranks).select("node", "n", F.posexplode("shingles").alias("place", "region"))
               .withColumn("same", F.lag("node").over(by_size)).where("same IS NULL OR same <> node"))
     # Similar sets have similar sizes, so a set needs a comparison only if the next smaller or larger one is near in size.
     members = (placed.withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
-               .where(f"100 * before >= {PERCENT} * n OR 100 * n >= {PERCENT} * after").select("region", "node", "n", F.col("node").alias("root")))
+               .where(f"100 * before >= {PERCENT} * n OR 100 * n >= {PERCENT} * after").select("region", "node", "n", "place", F.col("node").alias("root")))
     firsts = nodes.groupBy("node").agg(F.min(ROW).alias(ROW), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
 
     def linked(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -208,12 +208,15 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
 
     def unsettled(left: DataFrame, roots: DataFrame) -> DataFrame:
         """The members with their new roots. Where all are in one component, nothing is left to compare."""
-        left = (left.select("region", "node", "n", "crowd").join(roots, "node", "left")
-                .select("region", "node", "n", "crowd", F.coalesce("root", "node").alias("root")))
+        left = (left.select("region", "node", "n", "place", "crowd").join(roots, "node", "left")
+                .select("region", "node", "n", "place", "crowd", F.coalesce("root", "node").alias("root")))
         mixed = left.groupBy("region").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
         return left.join(mixed.select("region"), "region", "left_semi")
 
     near = 100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b")
+    # Where a region's shingle is the rarest that two sets share, they share at most those from its place on. A similar
+    # pair passes this test in that region, so it may be left out of all regions where it fails.
+    enough = (100 + PERCENT) * F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) >= PERCENT * (F.col("n") + F.col("n_b"))
     pair = [F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")]
     members = tables.stored(members.withColumn("size", F.count("*").over(Window.partitionBy("region"))), "members")
     members = tables.stored(members.join(members.groupBy("node").agg((F.sum("size") / F.max("n")).alias("crowd")), "node"), "members")
@@ -223,8 +226,8 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
     roots = linked(crowded.where("node <> node_b").where(near).select(*pair).distinct(), None)
     members = unsettled(members, roots)
     while not (members := tables.stored(members.withColumn("nth", F.row_number().over(order)), "members")).isEmpty():
-        centre = members.where(F.col("nth") <= pivots).select("region", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "root")))
-        roots = linked(members.join(centre, "region").where("root <> root_b").where(near).select(*pair).distinct(), roots)
+        centre = members.where(F.col("nth") <= pivots).select("region", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "place", "root")))
+        roots = linked(members.join(centre, "region").where("root <> root_b").where(near & enough).select(*pair).distinct(), roots)
         members = unsettled(members.where(F.col("nth") > pivots), roots)
         pivots *= growth
     return roots

@@ -153,14 +153,16 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 20_
     At most ``max_texts`` labels are used, picked by a hash; repeated texts count
     once. Words of four letters or more that are in more toxic texts than chance
     explains teach insults, at most ``max_insults`` of them, the surest first. Against them stand
-    words of the clean texts, up to ``max_words`` picked by a hash: a part of
+    words of the clean texts, about ``max_words`` at most, picked by a hash: a part of
     them, then also those that a first fit finds most like an insult. Without
     such words every text gets the same score, the share of toxic rows.
     """
     sample = checkpointed(labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
                           .orderBy(F.xxhash64("doc_id")).limit(max_texts))
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # at most max_texts ids
-    different = texts.dropDuplicates(["text", "toxic"])
+    # Hashes, not texts, are shuffled to find the repeated ones.
+    once = checkpointed(texts.groupBy(F.xxhash64("text").alias("hash"), "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic"))
+    different = documents.select("doc_id", "text").join(F.broadcast(once), "doc_id")  # at most max_texts ids
     word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}@]+"))).alias("word")
     n_clean, n_toxic = different.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
     if not n_clean or not n_toxic:
@@ -169,10 +171,12 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 20_
              .agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c")))
     # Log likelihood ratio of the word's own toxic share against that of all texts.
     scored = checkpointed(words.withColumn("excess", _log_ratio("t", n_toxic / (n_clean + n_toxic)) + _log_ratio("c", n_clean / (n_clean + n_toxic))))
-    chance = math.log(scored.count() + 1) + 1  # of so many harmless words, hardly one gets there
+    n_words = scored.count()
+    chance = math.log(n_words + 1) + 1  # of so many harmless words, hardly one gets there
     toxic = [r["word"] for r in scored.where((F.col("t") >= 2) & (F.col("excess") >= chance) & (F.col("t") > 4 * F.col("c")))
              .orderBy(F.desc("excess"), "word").select("word").limit(max_insults).collect()]
-    clean = [r["word"] for r in scored.where("c > 0").orderBy(F.xxhash64("word")).select("word").limit(max_words).collect()]
+    clean = [r["word"] for r in scored.where("c > 0").where(F.pmod(F.xxhash64("word"), F.lit(max(n_words, 1))) < max_words)
+             .select("word").sort(F.xxhash64("word")).collect()]
     if not toxic or not clean:
         return np.zeros(CODES), 0.0, float(np.log(n_toxic / n_clean))
     some = clean[:max_words // 20]
