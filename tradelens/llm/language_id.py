@@ -42,6 +42,8 @@ def read_pieces(folder: str | None = None, file: str = "piece_bpe_32k.model") ->
 def words_of(text: str | None) -> list[str]:
     """Lower-case runs of letters, each marked as a word start; long ones in blocks."""
     words = LETTERS.findall((text or "").lower())
+    # The pattern also takes signs such as ½ and ①, which are numbers to Unicode but no digits.
+    words = [w for w in (w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in words) if w]
     if any(len(w) >= BLOCK for w in words):
         return [block for w in words for block in re.findall(f"(?s).{{1,{BLOCK}}}", WORD_START + w)]
     return [WORD_START + w for w in words]
