@@ -70,7 +70,7 @@ def test_incremental_table_counts_overlapping_runs_once(spark, scratch):
     LD.load_new_files(spark, some, manifest_of(spark, [("a", 1)]), table, log)
     # A second run that started before the first one was logged.
     LD.typed_lines(some).withColumn("load_run", F.lit("other")).write.mode("append").partitionBy("year").parquet(table)
-    LD._log_run(some.select("file_name"), "other", log)
+    LD.log_run(some.select("file_name"), "other", log)
     assert LD.read_incremental_table(spark, table, log).count() == 1
 
 
@@ -119,3 +119,13 @@ def test_strict_job_with_another_separator(spark, scratch):
     put(f"{scratch}/bad", "a.csv", [line(value="1,250.00")])
     with pytest.raises(PySparkException):
         jobs.run_job(spark, "average_value_per_year", f"{scratch}/bad", f"{scratch}/out2", strict=True)
+
+
+def test_all_reports_with_another_separator_and_strictly(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w") as out:  # lines made up for the test
+        out.write("Chile|2016|01|Made-up|Export|4|1|Items|2|01_goods\n")
+    reports = jobs.all_reports(spark, f"{scratch}/in", f"{scratch}/out", sep="|", strict=True)
+    assert reports.where("report = 'count_per_year'").first()["line"] == "2016\t1"
+    with pytest.raises(PySparkException):
+        jobs.all_reports(spark, f"{scratch}/in", f"{scratch}/no", strict=True)

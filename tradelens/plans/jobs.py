@@ -211,9 +211,11 @@ def all_report_groups(tx: DataFrame, country: str = DEFAULT_COUNTRY, flow: str =
 
 def all_reports(spark: SparkSession, input_paths: str | Sequence[str], output_root: str,
                 country: str = DEFAULT_COUNTRY, flow: str = DEFAULT_FLOW, year: int = DEFAULT_YEAR,
-                units: tuple[str, ...] = LISTED_UNITS) -> DataFrame:
+                units: tuple[str, ...] = LISTED_UNITS, strict: bool = False, sep: str = FIELD_SEPARATOR) -> DataFrame:
     """Write the ten reports from one read of the lines, one report folder each.
 
+    With ``strict`` any absent or malformed field fails the job.
+
     The lines are scanned once into the grouping-sets aggregate, whose
     result (one row per report group) is cached while the ten reports are
     sliced from it. All ten are written by one
@@ -221,7 +223,7 @@ def all_reports(spark: SparkSession, input_paths: str | Sequence[str], output_ro
     ordered file per folder. Returns the written lines read back:
     ``report``, ``line``.
     """
-    groups = all_report_groups(parse_lines(scan_lines(spark, input_paths)), country, flow, year, units)
+    groups = all_report_groups(parse_lines(scan_lines(spark, input_paths), strict=strict, sep=sep), country, flow, year, units)
     groups = groups.cache()
     try:
         rendered = None
@@ -332,7 +334,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     *inputs, output = args.input
     spark = build_session(app_name=f"tradelens-{args.job}")
     if args.job == "all_reports":
-        all_reports(spark, inputs, output, args.country, args.flow, args.year)
+        all_reports(spark, inputs, output, args.country, args.flow, args.year, strict=args.strict, sep=args.sep)
         return
     params = {"brazil_transaction_count": {"country": args.country},
               "flow_counts": {"year": args.year},

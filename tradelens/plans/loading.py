@@ -151,18 +151,24 @@ def load_new_files(spark: SparkSession, lines: DataFrame, manifest: DataFrame, t
         wanted = lines.join(new_files, "file_name", "left_semi")
         (typed_lines(wanted).withColumn("load_run", F.lit(run_id)).hint("rebalance", "year")
          .write.mode("append").partitionBy("year").parquet(table_path))
-        _log_run(new_files, run_id, log_path)
+        log_run(new_files, run_id, log_path)
         return n_new
     finally:
         new_files.unpersist()
 
 
-def _log_run(files: DataFrame, run_id: str, log_path: str) -> None:
+def log_run(files: DataFrame, run_id: str, log_path: str) -> None:
     """Record that a run is complete for these files; only then do its rows count."""
     (files.select("file_name", F.lit(run_id).alias("load_run"), F.current_timestamp().alias("loaded_at"))
      .coalesce(1).write.mode("append").parquet(log_path))
 
 
+def latest_runs(spark: SparkSession, log_path: str) -> DataFrame:
+    """(file_name, load_run): the last complete run of each file."""
+    return spark.read.parquet(log_path).groupBy("file_name").agg(
+        F.max(F.struct("loaded_at", "load_run")).alias("last")).select("file_name", "last.load_run")
+
+
 def read_incremental_table(spark: SparkSession, table_path: str, log_path: str) -> DataFrame:
     """Rows of committed runs only: each loaded file once, also if runs stopped half-way or overlapped."""
     table = read_or_none(spark, table_path)
@@ -206,14 +212,12 @@ def upsert_file_states(lines: DataFrame, state_path: str) -> None:
     """
     run_id = uuid.uuid4().hex
     file_mean_states(lines).withColumn("load_run", F.lit(run_id)).write.mode("append").parquet(f"{state_path}/states")
-    _log_run(lines.select("file_name").distinct(), run_id, f"{state_path}/log")
+    log_run(lines.select("file_name").distinct(), run_id, f"{state_path}/log")
 
 
 def read_file_states(spark: SparkSession, state_path: str) -> DataFrame:
     """The states that each file's latest complete run computed."""
-    latest = spark.read.parquet(f"{state_path}/log").groupBy("file_name").agg(
-        F.max(F.struct("loaded_at", "load_run")).alias("last")).select("file_name", "last.load_run")
-    return (spark.read.parquet(f"{state_path}/states").join(latest, ["file_name", "load_run"], "left_semi")
+    return (spark.read.parquet(f"{state_path}/states").join(latest_runs(spark, f"{state_path}/log"), ["file_name", "load_run"], "left_semi")
             .select("file_name", "year", "flow", "n", "total"))
 
 
