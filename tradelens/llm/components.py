@@ -42,20 +42,24 @@ def _digest(edges: DataFrame) -> tuple:
     return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
 
 
-def connected_components(links: DataFrame, tables: RoundTables) -> DataFrame:
+def connected_components(links: DataFrame, tables: RoundTables, at_once: int = NODES // 2) -> DataFrame:
     """(node, root) for every node of the links (a, b), root being the smallest node it is connected with.
 
     The result reads the last table named "links"; the next call with the same
     ``tables`` replaces it.
 
-    Each task first reduces its own links to stars. Then two steps alternate until nothing changes: link each node's larger
-    neighbours, then its smaller ones, to the smallest node it knows. Every
-    step aggregates before it joins, so a node with many links is no one task's
-    burden.
+    Each task first reduces its own links to stars. If at most ``at_once`` links
+    are left, one task joins them all in memory. Otherwise two steps alternate
+    until nothing changes: link each node's larger neighbours, then its smaller
+    ones, to the smallest node it knows. Every step aggregates before it joins,
+    so a node with many links is no one task's burden.
     """
     edges = tables.stored(links.select("a", "b").hint("rebalance").mapInArrow(_stars, "a long, b long"), "links")
-    before = _digest(edges)
-    while True:
+    few = edges.count() <= at_once
+    if few:
+        edges = tables.stored(edges.coalesce(1).mapInArrow(_stars, "a long, b long"), "links")
+    before = None if few else _digest(edges)
+    while not few:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()

@@ -180,7 +180,7 @@ def _sets_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return sets.join(chosen, ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)
 
 
-def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, pivots: int = 1, growth: int = 4) -> DataFrame:
+def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, pivots: int = 1, growth: int = 16) -> DataFrame:
     """(node, root) of all texts with a link between different sets of shingles."""
     spark = documents.sparkSession
     tables = RoundTables(spark)
@@ -197,6 +197,8 @@ def similar_links(documents: DataFrame, nodes: DataFrame, ranks: np.ndarray, piv
         """The roots after comparing the pairs (a, b)."""
         of = [firsts.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab"]
         pairs = tables.stored(_near_by_sketch(pairs.join(of[0], "a").join(of[1], "b").withColumn("n", F.col("n_a") + F.col("n_b"))), "pairs")
+        if roots is not None and pairs.isEmpty():
+            return roots
         named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         chosen = tables.stored(firsts.join(named, "node", "left_semi").select(ROW), "chosen")
         sets = tables.stored(_sets_of(documents, chosen), "sets")

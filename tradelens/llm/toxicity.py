@@ -25,9 +25,9 @@ DECAY = 0.9
 LETTER_BITS = 5
 CODES_EACH = 1 << LETTER_BITS
 CODES = CODES_EACH ** 4
-# Letters spelled out one by one ("a b c d") are read as one word.
 # Stands before each word.
 START = 0
+# Letters spelled out one by one ("a b c d") are read as one word.
 SPELLED = re.compile(r"(?<!\S)\S(?:[^\S\n]+\S){3,}(?!\S)")
 # Digits and signs read as the letters they resemble.
 LOOKALIKES = dict(zip("013457@", "oieasta"))
@@ -113,7 +113,10 @@ def kernel_weights(toxic: list[str], clean: list[str], landmarks: int = 256, pen
             break
         solution = new
     weights = np.zeros(CODES)
-    weights[used] = (whiten @ solution[:-1]) @ spectra
+    own = np.zeros(len(used))
+    for factor, spectrum in zip(whiten @ solution[:-1], spectra):  # one by one, without a copy of all in double precision
+        own += factor * spectrum
+    weights[used] = own
     return weights, float(solution[-1])
 
 
@@ -175,8 +178,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 20_
     chance = math.log(n_words + 1) + 1  # of so many harmless words, hardly one gets there
     toxic = [r["word"] for r in scored.where((F.col("t") >= 2) & (F.col("excess") >= chance) & (F.col("t") > 4 * F.col("c")))
              .orderBy(F.desc("excess"), "word").select("word").limit(max_insults).collect()]
-    clean = [r["word"] for r in scored.where("c > 0").where(F.pmod(F.xxhash64("word"), F.lit(max(n_words, 1))) < max_words)
-             .select("word").sort(F.xxhash64("word")).collect()]
+    clean = (scored.where("c > 0").where(F.pmod(F.xxhash64("word"), F.lit(max(n_words, 1))) < max_words)
+             .select("word").sort(F.xxhash64("word")).toArrow()["word"].to_pylist())
     if not toxic or not clean:
         return np.zeros(CODES), 0.0, float(np.log(n_toxic / n_clean))
     some = clean[:max_words // 20]
