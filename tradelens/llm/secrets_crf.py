@@ -34,8 +34,10 @@ DIGIT = re.compile(r"[0-9]")
 BODY = re.compile(r"[A-Za-z0-9+/_.=~-]+")
 CHANGES = re.compile(r"(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
 CREDENTIAL = re.compile(r"(?i)pass|pwd|secret|token|key|auth|cred|bearer")
-# What follows a credential word, after a sign or a space.
-VALUE = re.compile(r"""(?i:pass|pwd|secret|token|key|auth|cred|bearer)\w*["']?[ \t]*(?:[:=]|[ \t](?:is[ \t])?)[ \t]*["']?(?=\S{8})""", re.ASCII)
+# A credential word, and in group 1 what leads from it to its value: a sign or a space. Where nothing does, the word is passed
+# over whole, and no repeat is tried twice, so the time grows with the length of the text alone.
+VALUE = re.compile(r"""(?i:pass|pwd|secret|token|key|auth|cred|bearer)\w*+"""
+                   r"""(["']?(?:[ \t]*+[:=]|[ \t]++(?:is[ \t])?+)[ \t]*+["']?(?=\S{8}))?""", re.ASCII)
 CASE_CHANGES = re.compile(r"(?<=[a-z])[A-Z]")
 PLAIN_WORD = re.compile(r"(?<!\S)[A-Za-z]?[a-z]{7,}(?!\S)")
 # Disguises of a found secret: the same pattern of signs in other letters.
@@ -57,7 +59,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def candidate_runs(text: str) -> list[list[tuple[int, int]]]:
     """Runs of neighbouring words on a line that can be secret, as (start, end) of each."""
     runs: list[list[tuple[int, int]]] = []
-    values = [m.end() for m in VALUE.finditer(text)]
+    values = [m.end() for m in VALUE.finditer(text) if m[1] is not None]
     if values or DIGIT.search(text):
         for match in LONG_WORD.finditer(text):
             if DIGIT.search(match[0]) or values and bisect_left(values, match.start()) < bisect_left(values, match.end()):
