@@ -1,12 +1,13 @@
 """Quality rules: fixed checks on a text's statistics, then an isolation forest over them.
 
-Trees of random splits are grown on well-formed labelled texts. A text that
+Trees of random splits count all well-formed texts that are labelled good. A text that
 few splits set apart is unlike them; the labels also set how unlike is too much.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.shingles import hash_runs, hash_words
-from tradelens.llm.texts import checkpointed, map_texts, read_documents
+from tradelens.llm.texts import map_texts, read_documents, stored
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -24,6 +25,8 @@ BEYOND_ASCII = bytes(range(128, 256))
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+# The threshold of anomaly is found to this fineness.
+STEPS = 100_000
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_distinct")
 
 
@@ -75,69 +78,130 @@ def features(columns: dict[str, np.ndarray]) -> np.ndarray:
 
 
 class IsolationForest:
-    """Random split trees; ``score`` is near 1 for rows that few splits set apart."""
+    """Trees of random splits that count all rows; ``score`` is near 1 for rows that few splits set apart.
 
-    def __init__(self, rows: np.ndarray, trees: int = 200, sample: int = 256, seed: int = 3):
+    The splits do not depend on single rows, only on their range. So the rows of
+    each leaf can be counted in many tasks: ``leaves``, then ``count``.
+    """
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, trees: int = 200, depth: int = 8, seed: int = 3):
         random = np.random.default_rng(seed)
-        self.depth = int(np.ceil(np.log2(max(2, min(sample, len(rows))))))
-        nodes = 2 ** (self.depth + 1)
-        self.column, self.split = np.zeros((trees, nodes), np.int64), np.full((trees, nodes), np.nan)
-        self.length = np.zeros((trees, nodes))
-        low, high = rows.min(axis=0), rows.max(axis=0)
-        margin = (high - low) + 1e-3
-        for tree in range(trees):
-            picked = rows[random.choice(len(rows), min(sample, len(rows)), replace=False)]
-            # Splits fall in a box wider than the data, so that rows outside it are set apart early.
-            self._grow(tree, 1, picked, low - margin * random.random(len(low)), high + margin * random.random(len(low)), 0, random)
-        self.usual = self._average(min(sample, len(rows)))
+        self.depth = depth
+        self.column = random.integers(len(low), size=(trees, 2 ** depth))
+        self.split = np.zeros((trees, 2 ** depth))
+        every, margin = np.arange(trees), (high - low) + 1e-3
+        # Splits fall in a box wider than the data, so that rows outside it are set apart early.
+        below, above = np.zeros((2, trees, 2 ** (depth + 1), len(low)))
+        below[:, 1], above[:, 1] = low - margin * random.random((trees, len(low))), high + margin * random.random((trees, len(low)))
+        for node in range(1, 2 ** depth):
+            column = self.column[:, node]
+            split = self.split[:, node] = random.uniform(below[every, node, column], above[every, node, column])
+            for child in (2 * node, 2 * node + 1):
+                below[:, child], above[:, child] = below[:, node], above[:, node]
+            above[every, 2 * node, column] = below[every, 2 * node + 1, column] = split
 
     @staticmethod
-    def _average(n: int) -> float:
+    def _average(n: np.ndarray) -> np.ndarray:
         """Mean path length in a random tree of n rows."""
-        return 0.0 if n < 2 else 1.0 if n == 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
-
-    def _grow(self, tree, node, rows, low, high, depth, random) -> None:
-        self.length[tree, node] = depth + self._average(len(rows))
-        if depth == self.depth or len(rows) < 2:
-            return
-        column = random.integers(rows.shape[1])
-        split = random.uniform(low[column], high[column])
-        self.column[tree, node], self.split[tree, node] = column, split
-        left = rows[:, column] < split
-        below, above = high.copy(), low.copy()
-        below[column] = above[column] = split
-        self._grow(tree, 2 * node, rows[left], low, below, depth + 1, random)
-        self._grow(tree, 2 * node + 1, rows[~left], above, high, depth + 1, random)
+        many = np.maximum(n, 3)
+        return np.where(n < 2, 0.0, np.where(n == 2, 1.0, 2 * (np.log(many - 1) + 0.5772156649) - 2 * (many - 1) / many))
 
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        total, every = np.zeros(len(rows)), np.arange(len(rows))
-        for column, split, length in zip(self.column, self.split, self.length):
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the number of the leaf that each row falls in."""
+        every = np.arange(len(rows))
+        for column, split in zip(self.column, self.split):
             node = np.ones(len(rows), np.int64)
             for _ in range(self.depth):
-                inner = ~np.isnan(split[node])
-                node = np.where(inner, 2 * node + (rows[every, column[node]] >= split[node]), node)
-            total += length[node]
-        return 2 ** (-total / len(self.split) / max(self.usual, 1e-9))
+                node = 2 * node + (rows[every, column[node]] >= split[node])
+            yield node - 2 ** self.depth
+
+    def count(self, counts: np.ndarray) -> None:
+        """Take the number of rows in each leaf (trees x leaves). A path ends where a row is alone."""
+        levels = [counts]
+        while levels[-1].shape[1] > 1:
+            levels.append(levels[-1][:, ::2] + levels[-1][:, 1::2])
+        length, alone = np.zeros((len(counts), 1)), levels[-1] < 2
+        for depth, inside in enumerate(levels[-2::-1], 1):
+            length, alone = np.repeat(length, 2, axis=1), np.repeat(alone, 2, axis=1)
+            length = np.where(alone, length, depth + self._average(inside))
+            alone |= inside < 2
+        self.length = length
+        self.usual = float(self._average(counts[0].sum()))
+
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(rows))
+        for length, leaf in zip(self.length, self.leaves(rows)):
+            total += length[leaf]
+        return 2 ** (-total / len(self.length) / max(self.usual, 1e-9))
+
+
+def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield features({s: batch.column(s).to_numpy(zero_copy_only=False) for s in STATISTICS})
+
 
+def grow_forest(good: DataFrame) -> IsolationForest | None:
+    """A forest that counts every row of ``good`` (the STATISTICS of texts), or None without rows."""
+    n_features = features({s: np.zeros(0) for s in STATISTICS}).shape[1]
 
-def learn_quality(documents: DataFrame, labels: DataFrame, max_texts: int = 20_000,
-                  max_lost: float = 0.005) -> tuple[IsolationForest | None, float]:
-    """A forest grown on good texts, and the score from which a text is rejected.
+    def ranges(batches):
+        for rows in _feature_batches(batches):
+            if len(rows):
+                yield pa.RecordBatch.from_pydict({"feature": np.arange(n_features), "low": rows.min(axis=0), "high": rows.max(axis=0)})
 
-    Uses at most ``max_texts`` labels (doc_id, quality), picked by a hash. The
-    threshold rejects as many bad texts as it can while it loses at most
-    ``max_lost`` of the good ones. Without good labelled texts there is no forest.
+    found = (good.mapInArrow(ranges, "feature long, low double, high double").groupBy("feature")
+             .agg(F.min("low").alias("low"), F.max("high").alias("high")).orderBy("feature").toPandas())  # one row for each feature
+    if not len(found):
+        return None
+    forest = IsolationForest(found["low"].to_numpy(), found["high"].to_numpy())
+    shape = len(forest.split), 2 ** forest.depth
+
+    def tally(batches):
+        counts = np.zeros(shape, np.int64)
+        for rows in _feature_batches(batches):
+            for tree, leaf in enumerate(forest.leaves(rows)):
+                counts[tree] += np.bincount(leaf, minlength=shape[1])
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"leaf": used, "n": counts.ravel()[used]})
+
+    filled = good.mapInArrow(tally, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).toPandas()  # a row for each leaf at most
+    counts = np.zeros(shape, np.int64)
+    counts.ravel()[filled["leaf"].to_numpy()] = filled["n"].to_numpy()
+    forest.count(counts)
+    return forest
+
+
+def with_anomaly(measured: DataFrame, forest: IsolationForest | None) -> DataFrame:
+    """All columns, and the forest's score of the STATISTICS among them (0 without a forest)."""
+    shared = measured.sparkSession.sparkContext.broadcast(forest)  # a fixed number of trees and nodes
+
+    def score(batches):
+        for batch in batches:
+            rows = next(_feature_batches([batch]))
+            anomaly = shared.value.score(rows) if shared.value else np.zeros(len(rows))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(anomaly)], names=[*batch.schema.names, "anomaly"])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in measured.schema)
+    return measured.mapInArrow(score, f"{schema}, anomaly double")
+
+
+def learn_quality(documents: DataFrame, labels: DataFrame, max_lost: float = 0.005) -> tuple[IsolationForest | None, float]:
+    """A forest that counts all good texts, and the score from which a text is rejected.
+
+    ``labels`` holds doc_id and quality, 1 for good. All labelled texts that
+    pass the fixed rules count. The threshold, a multiple of 1 / STEPS, is the lowest that loses at
+    most ``max_lost`` of the good ones. Without good labelled texts there is no forest.
     """
-    sample = checkpointed(labels.where("quality IS NOT NULL").select("doc_id", "quality")
-                          .orderBy(F.xxhash64("doc_id")).limit(max_texts))
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # at most max_texts ids
-    known = with_statistics(texts, ("quality",)).where(~base_failed()).toPandas()
-    rows, good = features({s: known[s] for s in STATISTICS}), known["quality"].to_numpy() == 1
-    if not good.any():
+    # Statistics, not texts, meet the labels.
+    good = stored(with_statistics(documents).where(~base_failed())
+                  .join(labels.where("quality = 1").select("doc_id"), "doc_id").select(*STATISTICS), "good-texts")
+    forest = grow_forest(good)
+    if forest is None:
         return None, 1.0
-    forest = IsolationForest(rows[good])
-    scores = forest.score(rows)
-    return forest, float(np.quantile(scores[good], 1 - max_lost, method="higher")) + 1e-9
+    steps = (with_anomaly(good, forest).groupBy(F.floor(F.col("anomaly") * STEPS).alias("step")).agg(F.count(F.lit(1)).alias("n"))
+             .orderBy(F.desc("step")).toPandas())  # STEPS rows at most
+    lost = steps["n"].cumsum()
+    return forest, float(steps["step"][lost > max_lost * lost.iloc[-1]].iloc[0] + 1) / STEPS
 
 
 def base_failed():
@@ -152,17 +216,7 @@ def judge_quality(documents: DataFrame, forest: IsolationForest | None, threshol
     A text is kept if it passes the fixed rules and its anomaly is below the
     threshold. Null and empty texts have no words, so they fail.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(forest)  # a fixed number of trees and nodes
-    measured = with_statistics(documents, keep)
-
-    def score(batches):
-        for batch in batches:
-            rows = features({s: batch.column(s).to_numpy(zero_copy_only=False) for s in STATISTICS})
-            anomaly = shared.value.score(rows) if shared.value else np.zeros(len(rows))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(anomaly)], names=[*batch.schema.names, "anomaly"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in measured.schema)
-    return (measured.mapInArrow(score, f"{schema}, anomaly double").withColumn("base_failed", base_failed())
+    return (with_anomaly(with_statistics(documents, keep), forest).withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < threshold)))
 
 
