@@ -77,7 +77,7 @@ def _store_run(spark: SparkSession, store: str, lines: DataFrame, files: DataFra
     removed = (_changes(spark, store).join(touched, "file_name", "left_semi").groupBy("file_name", "year")
                .agg((-F.sum("n")).alias("n"), (-F.sum("total")).alias("total")).where("n <> 0"))
     (added.union(removed).select(F.lit(run).alias("load_run"), "file_name", "year", "n", F.coalesce("total", F.lit(0)).cast("decimal(30,2)").alias("total"))
-     .coalesce(1).write.mode("append").parquet(f"{store}/changes"))
+     .hint("rebalance").write.mode("append").parquet(f"{store}/changes"))
 
     quarantined = written.where("bad").groupBy("file_name").agg(F.count(F.lit(1)).alias("n_quarantined"))
     loaded = (files.join(quarantined, "file_name", "left").fillna(0, ["n_quarantined"]).withColumn("withdrawn", F.lit(False))
