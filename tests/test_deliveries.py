@@ -76,3 +76,14 @@ def test_a_store_without_files_is_empty(spark, scratch):
     store = f"{scratch}/store"
     assert deliveries.load_deliveries(spark, spark.createDataFrame([], SCHEMA), store) == 0
     assert not rows(deliveries.read_trade_rows(spark, store)) and not rows(deliveries.read_yearly_report(spark, store))
+
+
+def test_grouped_results_do_not_run_in_the_task_that_writes_them(spark, scratch, monkeypatch):
+    """Merging the partitions of an aggregate gives one task the memory of all; its rows must be exchanged instead."""
+    monkeypatch.setattr(type(spark.range(0)), "coalesce", lambda *_: pytest.fail("merged partitions"))
+    every = delivered(spark, {"a": [line(2001, 5), line(2002, 7)], "b": ["bad"]})
+    deliveries.load_deliveries(spark, every, f"{scratch}/store")
+    deliveries.revise_deliveries(spark, every, every.select("file_name").limit(0), f"{scratch}/store")
+    assert {(r["year"], r["n_transactions"]) for r in deliveries.read_yearly_report(spark, f"{scratch}/store").collect()} == {(2001, 1), (2002, 1)}
+    loading.upsert_file_states(every, f"{scratch}/states")
+    assert loading.read_file_states(spark, f"{scratch}/states").count() == 2

@@ -84,7 +84,7 @@ def _store_run(spark: SparkSession, store: str, lines: DataFrame, files: DataFra
               .withColumn("n_loaded", F.col("n_lines") - F.col("n_headers") - F.col("n_quarantined")))
     out = withdrawn.select("file_name", F.lit(True).alias("withdrawn"), *(F.lit(0).cast("long").alias(c) for c in COUNTS))
     (loaded.unionByName(out).select(F.lit(run_no).cast("long").alias("run_no"), F.lit(run).alias("load_run"), "file_name", "withdrawn", *COUNTS)
-     .coalesce(1).write.mode("append").parquet(f"{store}/log"))
+     .repartition(1).write.mode("append").parquet(f"{store}/log"))  # one row for each file
 
 
 def _counted_files(lines: DataFrame) -> DataFrame:

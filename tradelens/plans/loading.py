@@ -158,9 +158,12 @@ def load_new_files(spark: SparkSession, lines: DataFrame, manifest: DataFrame, t
 
 
 def log_run(files: DataFrame, run_id: str, log_path: str) -> None:
-    """Record that a run is complete for these files; only then do its rows count."""
+    """Record that a run is complete for these files; only then do its rows count.
+
+    Only the finished rows, one for each file, meet in the task that writes them.
+    """
     (files.select("file_name", F.lit(run_id).alias("load_run"), F.current_timestamp().alias("loaded_at"))
-     .coalesce(1).write.mode("append").parquet(log_path))
+     .repartition(1).write.mode("append").parquet(log_path))
 
 
 def latest_runs(spark: SparkSession, log_path: str) -> DataFrame:
