@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.text import fold_name
 from tradelens.operators.aggregates import count_by
+from tradelens.session import new_scratch_path
 from tradelens.sources.tables import read_table
 
 
@@ -84,8 +85,19 @@ def column_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_groups(df: DataFrame, name: str = "n_copies") -> DataFrame:
-    """Distinct rows occurring more than once (nulls equal to nulls), with their copy counts."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
+    """Distinct rows occurring more than once (nulls equal to nulls), with their copy counts.
+
+    Rows are first counted by a hash. Only those whose hash occurs again are
+    grouped by all their columns, so tasks need not hold or send the others.
+    The repeated hashes are stored: their size then tells Spark whether to broadcast them.
+    """
+    hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
+    again = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__rows")).where("__rows > 1").select("__hash")
+    path = new_scratch_path(df.sparkSession, "repeated-hashes")
+    again.write.parquet(path)
+    again = df.sparkSession.read.schema(again.schema).parquet(path)
+    return (hashed.join(again, "__hash", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+            .where(F.col(name) > 1))
 
 
 def duplicate_record_groups(spark: SparkSession, folder: str) -> DataFrame:
