@@ -85,6 +85,15 @@ def test_quarantine_and_parse_cover_every_line(spark, sf001):
     assert 0 < n_bad < n_parsed
 
 
+def test_only_rows_with_copies_are_grouped_in_full(spark):
+    rows = [(2001, "a"), (2001, None), (2001, None), (2001, None), (None, "b"), (None, "b"), (2002, "c"), (None, "a")]
+    frame = spark.createDataFrame(rows, "year int, name string")
+    groups = Q.duplicate_groups(frame)
+    assert_same_rows([tuple(r) for r in groups.collect()], [(2001, None, 3), (None, "b", 2)])
+    assert_same_rows([tuple(r) for r in Q.dedup_counts_per_year(frame).collect()], [(2001, 2, 2), (2002, 1, 0), (None, 2, 1)])
+    assert "LeftSemi" in groups._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_no_python_in_report_plans(spark, sf001):
     from tradelens.plans import reports as R
     plan = R.top_commodity_per_flow_2016(spark, sf001)._jdf.queryExecution().executedPlan().toString()

@@ -108,13 +108,13 @@ def duplicate_record_groups(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_counts_per_year(tx: DataFrame) -> DataFrame:
     """Distinct rows per year and the number of repeats removed.
 
-    Copies collapse in the first aggregate (partially, before its shuffle);
-    the second counts the distinct rows of each year.
+    The repeats of each year come from the rows that occur more than once;
+    all its other rows are distinct.
     """
-    copies = tx.groupBy(*tx.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    return copies.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n_transactions"),
-        (F.sum("__copies") - F.count(F.lit(1))).alias("n_repeats"))
+    repeats = duplicate_groups(tx, "__copies").select("year", F.lit(0).cast("long").alias("__rows"), (F.col("__copies") - 1).alias("__repeats"))
+    rows = count_by(tx, ["year"], "__rows").withColumn("__repeats", F.lit(0).cast("long"))
+    return rows.unionByName(repeats).groupBy("year").agg(
+        (F.sum("__rows") - F.sum("__repeats")).alias("n_transactions"), F.sum("__repeats").alias("n_repeats"))
 
 
 def dedup_transactions_per_year(spark: SparkSession, folder: str) -> DataFrame:
