@@ -27,6 +27,12 @@ def test_rows_given_twice_teach_the_same(spark, tables):
     assert toxic > 0.9 and clean > 0.98
 
 
+def test_the_machine_is_fitted_in_a_task(spark, tables, monkeypatch):
+    monkeypatch.setattr(toxicity, "word_scores", lambda *_: pytest.fail("fitted in the session's own process"))
+    weights, slope, _ = toxicity.learn_toxicity(*tables)
+    assert np.count_nonzero(weights) and slope > 0
+
+
 def test_few_toxic_labels_still_teach_insults(spark, tables):
     documents, labels = tables
     few = labels.where("toxic = 0 OR pmod(xxhash64(doc_id), 6) = 0")

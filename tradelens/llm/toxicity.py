@@ -14,6 +14,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +121,32 @@ def kernel_weights(toxic: list[str], clean: list[str], landmarks: int = 256, pen
     return weights, float(solution[-1])
 
 
+def fitted_weights(words: DataFrame, some: int) -> tuple[np.ndarray, float] | None:
+    """Fit the machine on words (word, toxic), in their order, in one task; None if all are toxic or none is.
+
+    ``words`` must be bounded and in one partition. The first ``some`` clean words
+    teach a first fit, and a second one also the clean words that it finds most like an insult.
+    """
+    def fit(batches):
+        toxic, clean = [], []
+        for batch in batches:
+            for word, is_toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                (toxic if is_toxic else clean).append(word)
+        if not toxic or not clean:
+            return
+        nearest = np.argsort(-word_scores(clean, kernel_weights(toxic, clean[:some])[0]), kind="stable")[:3000]
+        weights, bias = kernel_weights(toxic, list(dict.fromkeys([*(clean[i] for i in nearest), *clean[:some]])))
+        used = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_pydict({"code": np.append(used, CODES), "weight": np.append(weights[used], bias)})
+
+    found = words.select("word", "toxic").mapInArrow(fit, "code long, weight double").toArrow()  # CODES + 1 rows at most
+    if not len(found):
+        return None
+    weights = np.zeros(CODES + 1)
+    weights[found["code"].to_numpy()] = found["weight"].to_numpy()
+    return weights[:CODES], float(weights[CODES])
+
+
 def strongest_words(texts: list, weights: np.ndarray) -> np.ndarray:
     """The highest word score of each text, at least that of an empty word."""
     words, ids, starts = numbered_words([[*words_of(t), ""] for t in texts])
@@ -176,15 +203,15 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 20_
     scored = checkpointed(words.withColumn("excess", _log_ratio("t", n_toxic / (n_clean + n_toxic)) + _log_ratio("c", n_clean / (n_clean + n_toxic))))
     n_words = scored.count()
     chance = math.log(n_words + 1) + 1  # of so many harmless words, hardly one gets there
-    toxic = [r["word"] for r in scored.where((F.col("t") >= 2) & (F.col("excess") >= chance) & (F.col("t") > 4 * F.col("c")))
-             .orderBy(F.desc("excess"), "word").select("word").limit(max_insults).collect()]
+    toxic = (scored.where((F.col("t") >= 2) & (F.col("excess") >= chance) & (F.col("t") > 4 * F.col("c")))
+             .orderBy(F.desc("excess"), "word").limit(max_insults).select("word", F.lit(True).alias("toxic"), (-F.col("excess")).alias("surest"), F.lit(0).cast("long").alias("hash")))
     clean = (scored.where("c > 0").where(F.pmod(F.xxhash64("word"), F.lit(max(n_words, 1))) < max_words)
-             .select("word").sort(F.xxhash64("word")).toArrow()["word"].to_pylist())
-    if not toxic or not clean:
+             .select("word", F.lit(False).alias("toxic"), F.lit(0.0).alias("surest"), F.xxhash64("word").alias("hash")))
+    # About max_words + max_insults words at most.
+    fitted = fitted_weights(toxic.union(clean).repartition(1).sortWithinPartitions("toxic", "surest", "hash", "word"), max_words // 20)
+    if fitted is None:
         return np.zeros(CODES), 0.0, float(np.log(n_toxic / n_clean))
-    some = clean[:max_words // 20]
-    nearest = np.argsort(-word_scores(clean, kernel_weights(toxic, some)[0]), kind="stable")[:3000]
-    weights, bias = kernel_weights(toxic, list(dict.fromkeys([*(clean[i] for i in nearest), *some])))
+    weights, bias = fitted
     known = _strongest_word(texts, weights, ("toxic",)).toPandas()
     slope, offset = _logistic(known["strongest"].to_numpy() + bias, known["toxic"].to_numpy() == 1)
     return weights, slope, offset + slope * bias
