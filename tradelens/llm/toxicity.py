@@ -121,25 +121,27 @@ def kernel_weights(toxic: list[str], clean: list[str], landmarks: int = 256, pen
     return weights, float(solution[-1])
 
 
+def _fit_words(batches, some: int):
+    """Yields the weights fitted on batches of (word, toxic), and the bias under code CODES; nothing if all are toxic or none is."""
+    toxic, clean = [], []
+    for batch in batches:
+        for word, is_toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            (toxic if is_toxic else clean).append(word)
+    if not toxic or not clean:
+        return
+    nearest = np.argsort(-word_scores(clean, kernel_weights(toxic, clean[:some])[0]), kind="stable")[:3000]
+    weights, bias = kernel_weights(toxic, list(dict.fromkeys([*(clean[i] for i in nearest), *clean[:some]])))
+    used = np.flatnonzero(weights)
+    yield pa.RecordBatch.from_pydict({"code": np.append(used, CODES), "weight": np.append(weights[used], bias)})
+
+
 def fitted_weights(words: DataFrame, some: int) -> tuple[np.ndarray, float] | None:
     """Fit the machine on words (word, toxic), in their order, in one task; None if all are toxic or none is.
 
     ``words`` must be bounded and in one partition. The first ``some`` clean words
     teach a first fit, and a second one also the clean words that it finds most like an insult.
     """
-    def fit(batches):
-        toxic, clean = [], []
-        for batch in batches:
-            for word, is_toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                (toxic if is_toxic else clean).append(word)
-        if not toxic or not clean:
-            return
-        nearest = np.argsort(-word_scores(clean, kernel_weights(toxic, clean[:some])[0]), kind="stable")[:3000]
-        weights, bias = kernel_weights(toxic, list(dict.fromkeys([*(clean[i] for i in nearest), *clean[:some]])))
-        used = np.flatnonzero(weights)
-        yield pa.RecordBatch.from_pydict({"code": np.append(used, CODES), "weight": np.append(weights[used], bias)})
-
-    found = words.select("word", "toxic").mapInArrow(fit, "code long, weight double").toArrow()  # CODES + 1 rows at most
+    found = words.select("word", "toxic").mapInArrow(lambda batches: _fit_words(batches, some), "code long, weight double").toArrow()  # CODES + 1 rows at most
     if not len(found):
         return None
     weights = np.zeros(CODES + 1)
